@@ -1,0 +1 @@
+"""Streaming jobs (placeholder until the streaming package lands)."""
