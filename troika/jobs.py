@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troika.plans import catalog, demographics, prices, quality, reports, shop, text
+from troika.streaming import jobs as streaming
+from troika.streaming.core import exact_glob
 from troika.session import join_path, new_work_dir
 from troika.sources.files import read_stage, write_lines, write_report, write_stage
 from troika.sources.tables import load_tables, read_table
@@ -413,3 +415,51 @@ def shop_products_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.price_summary(pr, pc)
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def _source(tables_dir: str, name: str) -> str:
+    return exact_glob(join_path(tables_dir, f"{name}.parquet"))
+
+
+def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts maintained by a stream over the text lines."""
+    return streaming.streaming_word_count(spark, _source(tables_dir, "book_lines"), new_work_dir(spark, "streaming_word_count"))
+
+
+def streaming_letter_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trigram totals above 300 maintained by a stream over the text lines."""
+    return streaming.streaming_letter_trigrams(
+        spark, _source(tables_dir, "book_lines"), new_work_dir(spark, "streaming_letter_trigrams")
+    )
+
+
+def streaming_birthdays_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth-month histogram maintained by a stream over demography."""
+    return streaming.streaming_birthdays_by_month(
+        spark, _source(tables_dir, "demography"), new_work_dir(spark, "streaming_birthdays_by_month")
+    )
+
+
+def streaming_price_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """price_stat maintained by a stream over prices, with the static watchlist."""
+    (w,) = _t(spark, tables_dir, "watchlist")
+    return streaming.streaming_price_stat(
+        spark, _source(tables_dir, "prices"), w, new_work_dir(spark, "streaming_price_stat")
+    )
+
+
+def incremental_price_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed staged prices appended exactly once by a stream over price files."""
+    return streaming.incremental_price_ingest(
+        spark, _source(tables_dir, "prices"), new_work_dir(spark, "incremental_price_ingest")
+    )
+
+
+def streaming_registrations_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly registrations by event time over a demography stream, with a lateness allowance."""
+    return streaming.streaming_registrations_windowed(
+        spark, _source(tables_dir, "demography"), new_work_dir(spark, "streaming_registrations_windowed")
+    )
