@@ -35,7 +35,7 @@ def price_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     stat = prices.price_stat(p, w)
     write_stage(stat, join_path(out, "data"))
     typed = read_stage(spark, join_path(out, "data"))
-    write_report(reports._price_stat_report(typed), join_path(out, "report"), [F.col("max_price").desc(), F.col("product_id")])
+    write_report(typed, join_path(out, "report"), reports.price_stat_order(), columns=reports.price_stat_columns())
     return typed
 
 
@@ -56,7 +56,7 @@ def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = reports.city_demographics(reports.keyed_demographics(t), t["cities"])
     write_stage(rows, join_path(out, "data"))
     typed = read_stage(spark, join_path(out, "data"))
-    write_report(reports._ok_dem_report(typed), join_path(out, "report"), [F.col("user_cnt").desc(), F.col("city_name")])
+    write_report(typed, join_path(out, "report"), reports.ok_dem_order(), columns=reports.ok_dem_columns())
     return typed
 
 
@@ -82,11 +82,7 @@ def product_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = reports.product_stat_from_tables(_tables(spark, tables_dir))
     write_stage(rows, join_path(out, "data"))
     typed = read_stage(spark, join_path(out, "data"))
-    write_report(
-        reports._product_stat_report(typed),
-        join_path(out, "report"),
-        [F.col("price_difference").desc(), F.col("city_name"), F.col("cheapest_product_name")],
-    )
+    write_report(typed, join_path(out, "report"), reports.product_stat_order(), columns=reports.product_stat_columns())
     return typed
 
 

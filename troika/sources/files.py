@@ -55,16 +55,20 @@ def write_report(
     order: Sequence[Column],
     sep: str = ";",
     header: bool = True,
+    columns: Sequence[Column] | None = None,
 ) -> None:
     """Write ``df`` as one sorted delimited file with a header, overwriting ``path``.
 
-    The rows are range-sorted across tasks and the sorted partitions are then
-    concatenated in order by a single writer, so no single task sorts the
-    whole report.
+    Rows are sorted on the typed columns of ``df`` and only then rendered
+    by ``columns`` (default: as they are). The sort is a range sort across
+    tasks whose sorted partitions are concatenated in order by a single
+    writer, so no single task sorts the whole report.
     """
+    sorted_rows = df.orderBy(*order)
+    if columns is not None:
+        sorted_rows = sorted_rows.select(*columns)
     (
-        df.orderBy(*order)
-        .coalesce(1)
+        sorted_rows.coalesce(1)
         .write.mode("overwrite")
         .option("sep", sep)
         .option("header", header)
