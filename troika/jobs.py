@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from troika.plans import catalog, demographics, prices, quality, reports, shop, text
 from troika.streaming import jobs as streaming
 from troika.streaming.core import exact_glob
-from troika.session import join_path, new_work_dir
+from troika.session import join_path, materialize, new_work_dir
 from troika.sources.files import read_stage, write_lines, write_report, write_stage
 from troika.sources.tables import load_tables, read_table
 
@@ -68,12 +68,12 @@ def city_demographics_as_coded(spark: SparkSession, tables_dir: str) -> DataFram
 
 def extreme_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ok_dem cities with the extreme mean age or the highest men or women share."""
-    return reports.extreme_cities(reports.keyed_demographics(_tables(spark, tables_dir)))
+    return reports.extreme_cities(materialize(reports.keyed_demographics(_tables(spark, tables_dir))))
 
 
 def extreme_cities_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extreme cities chosen from the as-coded ok_dem."""
-    return reports.extreme_cities(reports.keyed_demographics(_tables(spark, tables_dir), as_coded=True))
+    return reports.extreme_cities(materialize(reports.keyed_demographics(_tables(spark, tables_dir), as_coded=True)))
 
 
 def product_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,46 +110,55 @@ def ingest_raw_datasets(spark: SparkSession, tables_dir: str, stage_dir: str | N
 
 
 def product_price_stat_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min, max and mean price of every product over all its rows, watchlisted or not."""
     (p,) = _t(spark, tables_dir, "prices")
     return prices.product_price_stat_all(p)
 
 
 def city_product_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One mean readable price per (city, product)."""
     (p,) = _t(spark, tables_dir, "prices")
     return prices.city_product_mean_price(p)
 
 
 def city_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest and dearest watchlisted price, and their row count, per price-side city."""
     p, w = _t(spark, tables_dir, "prices", "watchlist")
     return prices.city_price_range(p, w)
 
 
 def city_price_extremes_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (cheapest, dearest) watchlisted product pair of each city, ties kept, with the gap."""
     p, w = _t(spark, tables_dir, "prices", "watchlist")
     return prices.city_price_extremes_all(p, w)
 
 
 def city_price_gap_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten price-side cities with the widest watchlisted price gap."""
     p, w, c = _t(spark, tables_dir, "prices", "watchlist", "cities")
     return prices.city_price_gap_top10(p, w, c)
 
 
 def above_mean_rows_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watchlisted product, its rows strictly above the rounded mean price."""
     p, w = _t(spark, tables_dir, "prices", "watchlist")
     return prices.above_mean_rows_per_product(p, w)
 
 
 def price_rows_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All price rows and readable ones per city."""
     (p,) = _t(spark, tables_dir, "prices")
     return prices.price_rows_per_city(p)
 
 
 def distinct_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows with exact repeats removed."""
     (p,) = _t(spark, tables_dir, "prices")
     return prices.distinct_price_rows(p)
 
 
 def prices_by_city_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watchlisted price rows and their mean per named price-side city."""
     p, w, c = _t(spark, tables_dir, "prices", "watchlist", "cities")
     return prices.prices_by_city_name(p, w, c)
 
@@ -163,16 +172,19 @@ def price_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watchlisted product: named or not, readable price rows and cities pricing it."""
     w, pr, p = _t(spark, tables_dir, "watchlist", "products", "prices")
     return prices.watchlist_price_coverage(w, pr, p)
 
 
 def product_price_spread_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten watchlisted products with the widest price spread."""
     p, w, pr = _t(spark, tables_dir, "prices", "watchlist", "products")
     return prices.product_price_spread_top10(p, w, pr)
 
 
 def approx_price_median_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median price of each watchlisted product."""
     p, w = _t(spark, tables_dir, "prices", "watchlist")
     return prices.approx_price_median_per_product(p, w)
 
@@ -181,92 +193,110 @@ def approx_price_median_per_product(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def birthdays_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per calendar month of birth, with a NULL bucket."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.birthdays_by_month(d)
 
 
 def birthdays_by_month_wrap32(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth-month histogram with birth seconds wrapped to 32 bits, as older jobs computed it."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.birthdays_by_month(d, wrap32=True)
 
 
 def birthdays_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth-month histogram as SQL over an external table declared on tab-separated files."""
     (d,) = _t(spark, tables_dir, "demography")
     name = "birthdays_" + uuid.uuid4().hex[:12]
     return catalog.birthdays_external_table(spark, d, new_work_dir(spark, "birthdays_external_table"), name)
 
 
 def youngest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three latest-born user rows."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.youngest_users(d)
 
 
 def youngest_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three latest-born user rows of each user-side city."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.youngest_users_per_city(d)
 
 
 def users_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per gender code."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.users_by_gender(d)
 
 
 def users_by_gender_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per gender, labelled through a literal code table."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.users_by_gender_named(spark, d)
 
 
 def users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per listed country, with its name."""
     d, c = _t(spark, tables_dir, "demography", "countries")
     return demographics.users_by_country(d, c)
 
 
 def users_per_price_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demography rows per price-side city through the city map."""
     d, m = _t(spark, tables_dir, "demography", "city_map")
     return demographics.users_per_price_city(d, m)
 
 
 def age_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User count and mean age per user-side city."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.age_by_city(d)
 
 
 def city_demographics_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ok_dem statistics for every mapped user-side city."""
     d, m, c = _t(spark, tables_dir, "demography", "city_map", "cities")
     return demographics.city_demographics_all_cities(d, m, c)
 
 
 def demographics_by_price_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User count, mean age and gender split per price-side city."""
     d, m, c = _t(spark, tables_dir, "demography", "city_map", "cities")
     return demographics.demographics_by_price_city(d, m, c)
 
 
 def registrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles created per UTC calendar month."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.registrations_by_month(d)
 
 
 def demography_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demography with exact repeated rows removed."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.demography_distinct(d)
 
 
 def users_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age histogram of all user rows."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.users_by_age(d)
 
 
 def gender_shares_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Men and women counts and shares per login region."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.gender_shares_by_region(d)
 
 
 def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct user ids per user-side city."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.approx_distinct_users_per_city(d)
 
 
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles of all users."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.approx_age_quantiles(d)
 
@@ -283,11 +313,13 @@ def demography_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_map_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-side cities mapped to several or to unlisted price-side cities."""
     m, c = _t(spark, tables_dir, "city_map", "cities")
     return quality.city_map_conflicts(m, c)
 
 
 def product_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids carrying more than one name."""
     p, w = _t(spark, tables_dir, "products", "watchlist")
     return quality.product_name_conflicts(p, w)
 
@@ -315,6 +347,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.top_words(lines)
 
@@ -326,31 +359,37 @@ def letter_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def letter_trigrams_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every in-word letter trigram with its count."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.letter_ngrams(lines, 3, 0)
 
 
 def top_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent letter trigrams."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.top_ngrams(lines, 10, 3)
 
 
 def word_count_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per book file."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.word_count_per_book(lines)
 
 
 def top_words_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words of each book file."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.top_words_per_book(lines)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct words."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.approx_distinct_words(lines)
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words holding at least one percent of all occurrences, from bounded per-task summaries."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.approx_frequent_words(lines)
 
@@ -366,6 +405,7 @@ def key_value_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the largest summed values in key/value lines."""
     (lines,) = _t(spark, tables_dir, "pair_lines")
     return text.top_keys(lines)
 
@@ -384,31 +424,37 @@ def shop_price_list(spark: SparkSession, tables_dir: str, ascending: bool = True
 
 
 def shop_first_price_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop product paired with its lowest price."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.first_price_join(pr, pc)
 
 
 def shop_tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop names and prices as one tagged key/tag/value record set."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.tagged_union(pr, pc)
 
 
 def shop_price_filtered_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined product/price rows for the two smallest product ids."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.filtered_count(pr, pc)
 
 
 def shop_join_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the shop tables and their inner join."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.join_row_counts(pr, pc)
 
 
 def shop_products_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined shop rows with case-mapped descriptions and price in hundreds."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.normalised(pr, pc)
 
 
 def shop_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop product with prices: count, cheapest, dearest and mean price."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
     return shop.price_summary(pr, pc)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from troika.functions.dates import DEFAULT_AS_OF, age_years, birth_month, birth_month_wrap32, utc_year_month
 from troika.functions.numeric import mean_half_away, ratio_half_away
-from troika.operators.relational import has_at_most, restrict_to, top_n, top_n_per_group
+from troika.operators.relational import has_at_most, top_n, top_n_per_group
 
 # Gender codes as the data dictionary defines them.
 MALE = 1
@@ -151,15 +151,14 @@ def pair_demographics(
 ) -> DataFrame:
     """ok_dem statistics keyed by (ok_city_id, rs_city_id) for the given city pairs.
 
-    Only demography rows of the pairs' user-side cities are aggregated (a
-    broadcast semi-join when the pairs are small), then the per-city tallies
-    are joined to the pairs, so a user city mapped to two price-side cities
-    gives two rows with the same tallies.
+    Demography is aggregated per user-side city first (partial aggregation,
+    so a hot city costs no more than any other), and the per-city tallies
+    are then joined to the pairs once. ``pairs`` is consumed in one place
+    only, so an expensive pair selection is planned and run once. A user
+    city mapped to two price-side cities gives two rows with the same tallies.
     """
     small = has_at_most(pairs) if pairs_small is None else pairs_small
-    ok_ids = pairs.select(F.col("ok_city_id").alias("city_id"))
-    users = restrict_to(demography, ok_ids, "city_id", keys_small=small)
-    stats = city_user_stats(users, as_of, male, female)
+    stats = city_user_stats(demography, as_of, male, female)
     side = F.broadcast(pairs) if small else pairs
     joined = side.join(stats, side["ok_city_id"] == stats["city_id"])
     return joined.select("ok_city_id", "rs_city_id", "user_cnt", *_shares(floor_age))

@@ -129,15 +129,22 @@ def city_price_range(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def city_extreme_products(prices: DataFrame, watchlist: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+def city_extreme_products(
+    prices: DataFrame,
+    watchlist: DataFrame,
+    cities: DataFrame | None = None,
+    cities_small: bool | None = None,
+) -> DataFrame:
     """Per price-side city, its cheapest and dearest watchlisted products (ids), ties kept.
 
     When ``cities`` (a frame with ``city_id``) is given, only those cities are
-    considered; the restriction is applied to the price rows first.
+    considered; the restriction is applied to the price rows first, as a
+    broadcast semi-join when ``cities_small`` (or a bounded count) says so.
     """
-    values = _city_watch_values(prices, watchlist)
     if cities is not None:
-        values = restrict_to(values, cities.select("city_id"), "city_id")
+        # Cheap integer key filter first, so only the kept rows are parsed.
+        prices = restrict_to(prices, cities.select("city_id"), "city_id", keys_small=cities_small)
+    values = _city_watch_values(prices, watchlist)
     return group_extremes(values, "city_id", "product_id", "value")
 
 

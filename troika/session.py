@@ -23,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         SparkSession.builder.master(f"local[{cores}]")
         .appName("troika")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -82,3 +83,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Reliably checkpoint a small intermediate result and return it.
+
+    The rows are written once under the shared checkpoint folder and the
+    lineage is cut there, so later steps (and retries after a lost
+    executor) read the written rows instead of recomputing the upstream
+    plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
