@@ -94,17 +94,21 @@ def pair_extremes(
     """Every (cheapest label, dearest label) pair per group, with the value gap.
 
     ``extremes`` is ``group_extremes`` output, possibly with ``label`` joined
-    in. m cheapest and n dearest distinct labels give m x n rows. This is an
-    equi-join on the group key between two small per-group sets, never a
-    cross join.
+    in. One grouped pass gathers each group's distinct cheapest and dearest
+    labels; both sets are bounded by the number of distinct items (ties on
+    one value), never by the number of rows. Exploding the two sets gives
+    the m x n pairs without a self-join, so the input is computed once.
     """
-    low = extremes.where("is_min").select(group, F.col(label).alias(low_name), "min_value", "max_value").distinct()
-    high = extremes.where("is_max").select(group, F.col(label).alias(high_name)).distinct()
-    return low.join(high, group).select(
-        group,
-        low_name,
-        high_name,
-        (F.col("max_value") - F.col("min_value")).alias("value_gap"),
+    per_group = extremes.groupBy(group).agg(
+        F.array_sort(F.collect_set(F.when(F.col("is_min"), F.col(label)))).alias("_lows"),
+        F.array_sort(F.collect_set(F.when(F.col("is_max"), F.col(label)))).alias("_highs"),
+        F.min("min_value").alias("_min"),
+        F.max("max_value").alias("_max"),
+    )
+    return (
+        per_group.select(group, F.explode("_lows").alias(low_name), "_highs", "_min", "_max")
+        .select(group, low_name, F.explode("_highs").alias(high_name), "_min", "_max")
+        .select(group, low_name, high_name, (F.col("_max") - F.col("_min")).alias("value_gap"))
     )
 
 

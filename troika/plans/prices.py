@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from troika.functions.numeric import mean_cents_to_decimal
 from troika.functions.prices import parse_price, price_is_missing
-from troika.operators.relational import group_extremes, has_at_most, restrict_to, top_n
+from troika.operators.relational import group_extremes, has_at_most, pair_extremes, restrict_to, top_n
 
 
 def priced(prices: DataFrame) -> DataFrame:
@@ -151,15 +151,12 @@ def city_extreme_products(
 def city_price_extremes_all(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every (cheapest, dearest) watchlisted product pair of each city, with the price gap."""
     ext = city_extreme_products(prices, watchlist)
-    low = ext.where("is_min").select(
-        "city_id", F.col("product_id").alias("cheapest_product_id"), "min_value", "max_value"
-    )
-    high = ext.where("is_max").select("city_id", F.col("product_id").alias("most_expensive_product_id"))
-    return low.join(high, "city_id").select(
+    pairs = pair_extremes(ext, "city_id", "product_id", "cheapest_product_id", "most_expensive_product_id")
+    return pairs.select(
         "city_id",
         "cheapest_product_id",
         "most_expensive_product_id",
-        (F.col("max_value") - F.col("min_value")).cast("decimal(18,2)").alias("price_difference"),
+        F.col("value_gap").cast("decimal(18,2)").alias("price_difference"),
     )
 
 
