@@ -23,6 +23,7 @@ BIRTHDAYS_SQL = """
 SELECT month(date_add(DATE'1970-01-01', birth_days)) AS month, count(*) AS cnt
 FROM {table}
 GROUP BY month(date_add(DATE'1970-01-01', birth_days))
+ORDER BY month NULLS FIRST
 """
 
 

@@ -37,7 +37,8 @@ def birthdays_by_month(demography: DataFrame, wrap32: bool = False) -> DataFrame
     older jobs did, which moves dates outside 1901-12-14 .. 2038-01-19.
     """
     month = birth_month_wrap32("birth_days") if wrap32 else birth_month("birth_days")
-    return demography.groupBy(month.cast("int").alias("month")).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = demography.groupBy(month.cast("int").alias("month")).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.orderBy(F.col("month").asc_nulls_first())
 
 
 def youngest_users(demography: DataFrame, n: int = 3) -> DataFrame:
