@@ -505,3 +505,18 @@ def streaming_registrations_windowed(spark: SparkSession, tables_dir: str) -> Da
     return streaming.streaming_registrations_windowed(
         spark, _source(tables_dir, "demography"), new_work_dir(spark, "streaming_registrations_windowed")
     )
+
+
+# ---- further price and demography views -------------------------------------
+
+
+def city_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each price-side city's average ratio of its mean prices to the national product means."""
+    p, w = _t(spark, tables_dir, "prices", "watchlist")
+    return prices.city_price_level(p, w)
+
+
+def age_bands_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows per user-side city and five-year age band."""
+    (d,) = _t(spark, tables_dir, "demography")
+    return demographics.age_bands_by_city(d)

@@ -286,3 +286,18 @@ def approx_age_quantiles(
     exploded = one.select(pos)
     q_values = F.array(*[F.lit(float(q)) for q in quantiles])
     return exploded.select(F.get(q_values, F.col("_i")).alias("q"), F.col("age").cast("double").alias("age"))
+
+
+def age_bands_by_city(demography: DataFrame, band: int = 5, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """User rows per user-side city and age band (``band`` years wide, NULL age its own band).
+
+    ``age_band`` is the band's lower bound: ages 0 to 4 give 0, 25 to 29 give
+    25, negative ages (future birth dates) fall in negative bands.
+    """
+    age = age_years("birth_days", as_of)
+    lower = (F.floor(age / F.lit(band)) * F.lit(band)).cast("int")
+    return (
+        demography.where(F.col("city_id").isNotNull())
+        .groupBy("city_id", lower.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )

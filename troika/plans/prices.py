@@ -287,3 +287,32 @@ def approx_price_median_per_product(
     return values.groupBy("product_id").agg(
         F.percentile_approx(F.col("value").cast("double"), 0.5, accuracy).alias("median_price")
     )
+
+
+def city_price_level(prices: DataFrame, watchlist: DataFrame, places: int = 4) -> DataFrame:
+    """How expensive each price-side city is, over the watchlisted products it prices.
+
+    For every (city, product) the mean readable price is divided by the
+    product's mean over all cities (both exact); ``price_level`` is the
+    average of those ratios over the city's products, rounded to ``places``
+    decimals (1.0 is the national level, 1.1 ten percent dearer). Only
+    aggregates are joined: one row per (city, product) meets one row per
+    product, broadcast because products are bounded by the watchlist.
+    """
+    small = has_at_most(watchlist.select("product_id"))
+    values = watchlisted(prices, watchlist, small=small).where(
+        F.col("city_id").isNotNull() & F.col("value").isNotNull()
+    )
+    per_city = values.groupBy("city_id", "product_id").agg(
+        F.sum("value").alias("_city_total"), F.count(F.lit(1)).alias("_city_n")
+    )
+    per_product = per_city.groupBy("product_id").agg(
+        F.sum("_city_total").alias("_total"), F.sum("_city_n").alias("_n")
+    )
+    per_product = F.broadcast(per_product) if small else per_product
+    ratio = (F.col("_city_total") * F.col("_n")) / (F.col("_total") * F.col("_city_n"))
+    joined = per_city.join(per_product, "product_id").where(F.col("_total") != 0)
+    return joined.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.round(F.avg(ratio.cast("double")), places).alias("price_level"),
+    )
