@@ -57,16 +57,21 @@ def price_stat(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     return product_price_stats(watchlisted(prices, watchlist))
 
 
-def above_average_city_counts(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+def above_average_city_counts(
+    prices: DataFrame, watchlist: DataFrame, means: DataFrame | None = None
+) -> DataFrame:
     """``city_id, product_cnt``: price rows above their product's rounded mean, per price-side city.
 
     The per-product means are bounded by the watchlist (checked small), so
     they are broadcast back to the price rows instead of shuffling the rows
-    by product.
+    by product. ``means`` (``product_id, price_avg``, such as a stored
+    price_stat) saves the pass over the prices that would compute them.
     """
     small = has_at_most(watchlist.select("product_id"))
     values = watchlisted(prices, watchlist, small=small)
-    means = product_price_stats(values).select("product_id", "price_avg")
+    if means is None:
+        means = product_price_stats(values)
+    means = means.select("product_id", "price_avg")
     means = F.broadcast(means) if small else means
     above = (
         values.where(F.col("city_id").isNotNull() & F.col("value").isNotNull())
@@ -76,7 +81,9 @@ def above_average_city_counts(prices: DataFrame, watchlist: DataFrame) -> DataFr
     return above.groupBy("city_id").agg(F.count(F.lit(1)).alias("product_cnt"))
 
 
-def above_average_cities(prices: DataFrame, watchlist: DataFrame, city_map: DataFrame) -> DataFrame:
+def above_average_cities(
+    prices: DataFrame, watchlist: DataFrame, city_map: DataFrame, means: DataFrame | None = None
+) -> DataFrame:
     """User-side cities whose mapped price-side city has a watchlisted price above its product's mean.
 
     One row per distinct city_map pair (ok_city_id, rs_city_id) whose rs city
@@ -84,7 +91,7 @@ def above_average_cities(prices: DataFrame, watchlist: DataFrame, city_map: Data
     """
     pairs = city_map.select("ok_city_id", "rs_city_id").distinct()
     pairs = F.broadcast(pairs) if has_at_most(pairs) else pairs
-    counts = above_average_city_counts(prices, watchlist)
+    counts = above_average_city_counts(prices, watchlist, means)
     return pairs.join(counts, pairs["rs_city_id"] == counts["city_id"]).select(
         "ok_city_id", "rs_city_id", "product_cnt"
     )
