@@ -93,5 +93,9 @@ def materialize(df):
     executor) read the written rows instead of recomputing the upstream
     plan.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        # The folder may be named only as a session setting; hand it to the context too.
+        spark.sparkContext.setCheckpointDir(join_path(root, "rdd"))
     return df.checkpoint(eager=True)
