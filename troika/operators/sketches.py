@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troika.session import materialize
+
 SUMMARY_SCHEMA = "item string, cnt long, task_rows long"
 
 
@@ -62,7 +64,11 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
         raise ValueError("need 0 < error <= support")
     k = int(1.0 / error) + 1
     summaries = misra_gries(items, column, k)
-    totals = summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("task_rows").alias("task_rows"))
+    # At most k rows per task: written once, so the summarising pass is not repeated
+    # for the total below.
+    totals = materialize(
+        summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("task_rows").alias("task_rows"))
+    )
     n_rows = totals.where(F.col("item").isNull()).select(F.sum("task_rows")).scalar()
     # est >= true - N/(k+1) > true - error*N, so a cut at (support - error) * N keeps every
     # item at or above support, and est <= true drops every item below support - error.
