@@ -18,9 +18,45 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Size-check answers for plans over unchanged files: (plan hash, limit, file stamps) -> answer.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _file_stamps(df: DataFrame) -> tuple | None:
+    """(path, length, modification time) of every input file, or None when the plan has non-file inputs."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(leaf in plan for leaf in ("LocalRelation", "LogicalRDD", "Range (", "ExternalRDD")):
+        return None
+    files = list(df.inputFiles())
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(stamps)
+
+
 def has_at_most(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
+
+    For a plan that only reads files, the answer is remembered against the
+    plan and each file's length and modification time, so repeated checks of
+    an unchanged dimension cost no Spark job, and a changed file is counted
+    again.
+    """
+    stamps = _file_stamps(df)
+    key = (df.semanticHash(), max_rows, stamps) if stamps is not None else None
+    if key is not None and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _SIZE_CHECKS[key] = answer
+    return answer
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
