@@ -66,3 +66,41 @@ def test_approx_age_quantiles(spark):
     df = spark.createDataFrame(days, "birth_days int")
     got = {r.q: r.age for r in demographics.approx_age_quantiles(df).collect()}
     assert abs(got[0.5] - 49.5) <= 1.5 and abs(got[0.25] - 24.5) <= 1.5 and abs(got[0.75] - 74.5) <= 1.5
+
+
+def _spark_percentile(sorted_vals, q):
+    """The smallest value such that at least q of the values are at or below it (exact form)."""
+    n = len(sorted_vals)
+    for i, v in enumerate(sorted_vals):
+        if (i + 1) >= q * n:
+            return v
+    return sorted_vals[-1]
+
+
+def test_price_outliers_match_brute_force(spark):
+    from troika.plans.quality import price_outliers
+
+    rnd = random.Random(11)
+    rows = []
+    for product in (1, 2, 3):
+        for i in range(200):
+            rows.append((i % 5, product, f"{rnd.randint(90, 110)},{rnd.randint(0, 99):02d}"))
+    rows += [(1, 1, "5000"), (2, 2, "1,00"), (3, 3, "n/a"), (4, 4, "99999")]
+    df = spark.createDataFrame(rows, "city_id int, product_id int, price string")
+    watch = spark.createDataFrame([(1,), (2,), (3,)], "product_id int")
+    got = sorted((r.product_id, r.price) for r in price_outliers(df, watch).collect())
+    exp = []
+    for product in (1, 2, 3):
+        vals = []
+        for c, p, text in rows:
+            if p == product:
+                try:
+                    vals.append((float(text.replace(",", ".")), text))
+                except ValueError:
+                    pass
+        srt = sorted(v for v, _ in vals)
+        q1, q3 = _spark_percentile(srt, 0.25), _spark_percentile(srt, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        exp += [(product, t) for v, t in vals if v < lo or v > hi]
+    assert got == sorted(exp)
+    assert (1, "5000") in got and (2, "1,00") in got

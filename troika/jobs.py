@@ -520,3 +520,9 @@ def age_bands_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User rows per user-side city and five-year age band."""
     (d,) = _t(spark, tables_dir, "demography")
     return demographics.age_bands_by_city(d)
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watchlisted price rows outside their product's interquartile fences (1.5 x IQR)."""
+    p, w = _t(spark, tables_dir, "prices", "watchlist")
+    return quality.price_outliers(p, w)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troika.functions.dates import day_number
+from troika.functions.prices import parse_price
 from troika.operators.relational import has_at_most
 from troika.plans.demographics import DEMOGRAPHY_COLUMNS
 
@@ -101,3 +102,37 @@ def product_name_conflicts(products: DataFrame, watchlist: DataFrame) -> DataFra
     return multi.join(listed, "product_id", "left").select(
         "product_id", "names", F.coalesce("_listed", F.lit(False)).alias("watchlisted")
     )
+
+
+
+def price_outliers(prices: DataFrame, watchlist: DataFrame, whisker: float = 1.5, accuracy: int = 1_000) -> DataFrame:
+    """Watchlisted price rows far outside their product's interquartile range.
+
+    Per product, the first and third quartiles of the readable values come
+    from ``percentile_approx`` (a mergeable summary, so a popular product's
+    rows are never gathered in one place); a row is an outlier when its
+    value lies below ``q1 - whisker * (q3 - q1)`` or above
+    ``q3 + whisker * (q3 - q1)``. The per-product fences are bounded by the
+    watchlist and broadcast back to the rows. Columns: the row as stored,
+    its parsed value and the two fences.
+    """
+    ids = watchlist.select("product_id")
+    small = has_at_most(ids)
+    rows = prices.select("city_id", "product_id", "price", parse_price("price").alias("value")).where(
+        F.col("value").isNotNull()
+    )
+    rows = rows.join(F.broadcast(ids) if small else ids, "product_id", "left_semi")
+    quartiles = rows.groupBy("product_id").agg(
+        F.percentile_approx(F.col("value").cast("double"), [0.25, 0.75], accuracy).alias("_q")
+    )
+    spread = F.get(F.col("_q"), 1) - F.get(F.col("_q"), 0)
+    fences = quartiles.select(
+        "product_id",
+        (F.get(F.col("_q"), 0) - F.lit(whisker) * spread).alias("low_fence"),
+        (F.get(F.col("_q"), 1) + F.lit(whisker) * spread).alias("high_fence"),
+    )
+    fences = F.broadcast(fences) if small else fences
+    value = F.col("value").cast("double")
+    return rows.join(fences, "product_id").where((value < F.col("low_fence")) | (value > F.col("high_fence"))).select(
+        "city_id", "product_id", "price", "value", "low_fence", "high_fence"
+    )
