@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troika.functions.text import letter_trigrams as trigram_array
-from troika.functions.text import strip_ws, words
+from troika.functions.text import words
 from troika.operators.relational import top_n, top_n_per_group
 from troika.operators.sketches import frequent_items
 from troika.sources.delimited import integer_field, split_key_value
