@@ -84,3 +84,22 @@ def test_key_value_sum_skips_malformed_lines(spark):
     assert got == {"a": 3, "b": 2, "A": 7, "k ": 4, "big": 9223372036854775807, "over": None}
     top = [(r.rank, r.pair_key) for r in text.top_keys(df, n=3).orderBy("rank").collect()]
     assert top == [(1, "big"), (2, "A"), (3, "k ")]
+
+
+def test_text_jobs_read_plain_text_files(spark, work_dir):
+    from troika.sources.delimited import read_lines
+
+    folder = work_dir + "/books"
+    import os
+
+    os.makedirs(folder)
+    texts = {"a.txt": "The cat\nthe HAT\n\n", "b.txt": "cat's tail\r\nno final newline"}
+    for name, body in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    lines = read_lines(spark, folder + "/*.txt")
+    got = {r.word: r.cnt for r in text.word_count(lines).collect()}
+    exp = Counter(w for body in texts.values() for line in body.splitlines() for w in _words(line))
+    assert got == dict(exp)
+    pairs = read_lines(spark, folder + "/*.txt").where("value like '%cat%'")
+    assert pairs.count() == 2
