@@ -21,6 +21,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # Size-check answers for plans over unchanged files: (plan hash, limit, file stamps) -> answer.
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
+# Dimensions are a handful of files; beyond this many, stamping them costs more than counting.
+_MAX_STAMPED_FILES = 256
+
 
 def _file_stamps(df: DataFrame) -> tuple | None:
     """(path, length, modification time) of every input file, or None when the plan has non-file inputs."""
@@ -28,7 +31,7 @@ def _file_stamps(df: DataFrame) -> tuple | None:
     if any(leaf in plan for leaf in ("LocalRelation", "LogicalRDD", "Range (", "ExternalRDD")):
         return None
     files = list(df.inputFiles())
-    if not files:
+    if not files or len(files) > _MAX_STAMPED_FILES:
         return None
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
