@@ -61,7 +61,7 @@ def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_demographics_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ok_dem as first coded: gender codes swapped and the mean age floored."""
+    """ok_dem as first computed: gender codes swapped and the mean age floored."""
     t = _tables(spark, tables_dir)
     return reports.city_demographics(reports.keyed_demographics(t, as_coded=True), t["cities"])
 
