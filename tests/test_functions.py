@@ -144,3 +144,24 @@ def test_tokenisers_match_python(spark):
         assert t == _py_trigrams(line)
     assert _py_words(LINES[0])[:2] == ["dont", "stop"]
     assert _py_trigrams(LINES[0])[:2] == ["don", "sto"]
+
+
+def test_calendar_results_ignore_session_time_zone(spark, data_root):
+    from troika import jobs
+
+    tables = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    sorted(map(tuple, jobs.registrations_by_month(spark, tables).fillna("none").collect())),
+                    sorted(map(tuple, jobs.birthdays_by_month_wrap32(spark, tables).fillna(0).collect())),
+                    sorted(map(tuple, jobs.users_by_age(spark, tables).fillna(-9999).collect())),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
