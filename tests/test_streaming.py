@@ -85,3 +85,17 @@ def test_registrations_stream_counts_on_time_rows(spark, data_root, work_dir):
         spark, land, os.path.join(work_dir, "state"), lateness="100000 days", files_per_batch=1).collect()}
     exact = {r.reg_month: r.cnt for r in demographics.registrations_by_month(d).collect() if r.reg_month is not None}
     assert got == exact
+
+
+def test_compaction_keeps_results(spark, data_root, work_dir):
+    from troika.streaming.core import latest_snapshot
+
+    lines = spark.read.parquet(f"{data_root}/odd/book_lines.parquet")
+    pieces = _split(lines, os.path.join(work_dir, "src"), 5)
+    state = os.path.join(work_dir, "state")
+    streaming.streaming_word_count(spark, _landing(work_dir, pieces, 3), state, files_per_batch=1, compact_every=2)
+    first = latest_snapshot(spark, os.path.join(state, "out"))
+    assert first is not None
+    got = streaming.streaming_word_count(spark, _landing(work_dir, pieces, 5), state, files_per_batch=1, compact_every=2)
+    assert latest_snapshot(spark, os.path.join(state, "out")) > first
+    assert _rows(got) == _rows(text.word_count(lines))

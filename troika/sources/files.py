@@ -18,7 +18,8 @@ from troika.session import join_path, local_path
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     lp = local_path(path)
     if lp is not None:
         return os.path.exists(lp)
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 

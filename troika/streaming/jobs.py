@@ -17,7 +17,10 @@ from troika.functions.prices import parse_price
 from troika.functions.text import letter_trigrams, words
 from troika.functions.dates import birth_month
 from troika.session import join_path
-from troika.streaming.core import latest_rows, run_to_completion, stream_table
+from troika.streaming.core import compact, latest_rows, run_to_completion, stream_table
+
+# Micro-batches of updates to collect before folding them into a snapshot.
+COMPACT_EVERY = 50
 
 PRICES_SCHEMA = "city_id int, product_id int, price string"
 DEMOGRAPHY_SCHEMA = (
@@ -82,15 +85,27 @@ def registration_updates(demography: DataFrame, lateness: str = "400 days") -> D
     )
 
 
-def streaming_word_count(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def streaming_word_count(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Run the word-count stream over ``source`` to the end of its input; returns current counts."""
     out, ckpt = _dirs(work_dir)
     run_to_completion(word_count_updates(stream_table(spark, source, LINES_SCHEMA, files_per_batch)), out, ckpt)
+    compact(spark, out, ["word"], ["cnt"], compact_every)
     return latest_rows(spark, out, ["word"], ["cnt"])
 
 
 def streaming_letter_trigrams(
-    spark: SparkSession, source: str, work_dir: str, more_than: int = 300, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    more_than: int = 300,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the trigram stream; returns trigrams whose running total exceeds ``more_than``.
 
@@ -98,25 +113,37 @@ def streaming_letter_trigrams(
     """
     out, ckpt = _dirs(work_dir)
     run_to_completion(trigram_updates(stream_table(spark, source, LINES_SCHEMA, files_per_batch)), out, ckpt)
+    compact(spark, out, ["ngram"], ["cnt"], compact_every)
     return latest_rows(spark, out, ["ngram"], ["cnt"]).where(F.col("cnt") > more_than)
 
 
 def streaming_birthdays_by_month(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the birth-month stream; returns the current histogram."""
     out, ckpt = _dirs(work_dir)
     run_to_completion(birth_month_updates(stream_table(spark, source, DEMOGRAPHY_SCHEMA, files_per_batch)), out, ckpt)
+    compact(spark, out, ["month"], ["cnt"], compact_every)
     return latest_rows(spark, out, ["month"], ["cnt"])
 
 
 def streaming_price_stat(
-    spark: SparkSession, source: str, watchlist: DataFrame, work_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    watchlist: DataFrame,
+    work_dir: str,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the price statistics stream; returns price_stat over everything processed so far."""
     out, ckpt = _dirs(work_dir)
     prices = stream_table(spark, source, PRICES_SCHEMA, files_per_batch)
     run_to_completion(price_stat_updates(prices, watchlist), out, ckpt)
+    compact(spark, out, ["product_id"], ["min_price", "max_price", "total", "n"], compact_every)
     cur = latest_rows(spark, out, ["product_id"], ["min_price", "max_price", "total", "n"])
     return cur.select(
         "product_id",
@@ -138,10 +165,16 @@ def incremental_price_ingest(
 
 
 def streaming_registrations_windowed(
-    spark: SparkSession, source: str, work_dir: str, lateness: str = "400 days", files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    lateness: str = "400 days",
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the monthly registration stream by event time; returns counts per 'YYYY-MM'."""
     out, ckpt = _dirs(work_dir)
     demography = stream_table(spark, source, DEMOGRAPHY_SCHEMA, files_per_batch)
     run_to_completion(registration_updates(demography, lateness), out, ckpt)
+    compact(spark, out, ["month_start", "reg_month"], ["cnt"], compact_every)
     return latest_rows(spark, out, ["month_start", "reg_month"], ["cnt"]).select("reg_month", "cnt")
