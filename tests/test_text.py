@@ -103,3 +103,16 @@ def test_text_jobs_read_plain_text_files(spark, work_dir):
     assert got == dict(exp)
     pairs = read_lines(spark, folder + "/*.txt").where("value like '%cat%'")
     assert pairs.count() == 2
+
+
+def test_key_value_job_round_trips_odd_keys(spark, work_dir):
+    import os
+
+    from troika import jobs
+
+    # Made-up mapper output with a carriage return and spaces inside keys.
+    lines = ["a\rb\t2", "a\rb\t3", "k  k\t1", "x\tabc", "\tlead\t4"]
+    folder = os.path.join(work_dir, "tables")
+    spark.createDataFrame([(v,) for v in lines], "value string").write.parquet(os.path.join(folder, "pair_lines.parquet"))
+    got = {r.pair_key: r.total for r in jobs.key_value_sum(spark, folder).collect()}
+    assert got == {"a\rb": 5, "k  k": 1, "x": None, "lead": 4}

@@ -331,7 +331,7 @@ def _count_job(spark: SparkSession, counts: DataFrame, key: str, name: str, sep:
     """Write counts as ``key<sep>count`` lines and return them parsed back."""
     out = new_work_dir(spark, name)
     write_lines(text.count_lines(counts, key, sep), counts, out)
-    back = spark.read.text(out)
+    back = spark.read.option("lineSep", "\n").text(out)
     # Keys never contain the separator, so the last separator splits key from count.
     pos = F.length("value") - F.locate(sep, F.reverse("value")) + 1
     return back.select(
@@ -395,13 +395,17 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_value_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-key sums of tab-separated lines, written as ``key<TAB>total`` lines."""
+    """Per-key sums of tab-separated lines, written as ``key<TAB>total`` lines; returns them read back."""
     (lines,) = _t(spark, tables_dir, "pair_lines")
     sums = text.key_value_sum(lines)
     out = new_work_dir(spark, "key_value_sum")
     line = F.concat(F.col("pair_key"), F.lit("\t"), F.coalesce(F.col("total").cast("string"), F.lit("")))
     write_lines(line, sums, out)
-    return sums
+    # Keys hold no tab (they end at the first one), so the first tab splits the line back.
+    parts = F.split(F.col("value"), "\t", 2)
+    # Lines end with LF only, so a stray CR inside a key stays part of it.
+    back = spark.read.option("lineSep", "\n").text(out)
+    return back.select(F.get(parts, 0).alias("pair_key"), F.get(parts, 1).try_cast("long").alias("total"))
 
 
 def top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
