@@ -530,3 +530,9 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlisted price rows outside their product's interquartile fences (1.5 x IQR)."""
     p, w = _t(spark, tables_dir, "prices", "watchlist")
     return quality.price_outliers(p, w)
+
+
+def trigram_share_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book: trigram occurrences and the share belonging to the corpus-frequent trigrams."""
+    (lines,) = _t(spark, tables_dir, "book_lines")
+    return text.trigram_share_by_book(lines)

@@ -120,3 +120,35 @@ __all__ = [
     "word_count_per_book",
     "word_tokens",
 ]
+
+
+# Every letter trigram is one of 26 ** 3 strings, a fixed bound on any set of trigrams.
+MAX_TRIGRAMS = 26**3
+
+
+def trigram_share_by_book(lines: DataFrame, more_than: int = 300, text: str = "value", book: str = "book") -> DataFrame:
+    """Per book: its trigram occurrences and the share that are corpus-frequent trigrams.
+
+    The frequent set (totals above ``more_than``) holds at most 26 ** 3
+    trigrams whatever the corpus size, so it is broadcast to the per-book
+    counts; a book written in another language shows a low share.
+    ``frequent_share`` is rounded to 4 places; books without trigrams get NULL.
+    """
+    per_book = (
+        lines.select(book, F.explode(trigram_array(text, 3)).alias("ngram"))
+        .groupBy(book, "ngram")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    frequent = per_book.groupBy("ngram").agg(F.sum("cnt").alias("_total")).where(F.col("_total") > more_than)
+    marked = per_book.join(F.broadcast(frequent.select("ngram", F.lit(True).alias("_frequent"))), "ngram", "left")
+    totals = marked.groupBy(book).agg(
+        F.sum("cnt").alias("trigrams"),
+        F.sum(F.when(F.col("_frequent"), F.col("cnt")).otherwise(0)).alias("frequent_trigrams"),
+    )
+    all_books = lines.select(book).distinct()
+    return all_books.join(totals, book, "left").select(
+        book,
+        F.coalesce("trigrams", F.lit(0)).cast("long").alias("trigrams"),
+        F.coalesce("frequent_trigrams", F.lit(0)).cast("long").alias("frequent_trigrams"),
+        F.when(F.col("trigrams") > 0, F.round(F.col("frequent_trigrams") / F.col("trigrams"), 4)).alias("frequent_share"),
+    )
