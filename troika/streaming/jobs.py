@@ -15,6 +15,7 @@ from troika.functions.dates import utc_year_month
 from troika.functions.numeric import mean_cents_to_decimal
 from troika.functions.prices import parse_price
 from troika.functions.text import letter_trigrams, words
+from troika.operators.relational import has_at_most
 from troika.functions.dates import birth_month
 from troika.session import join_path
 from troika.streaming.core import compact, latest_rows, run_to_completion, stream_table
@@ -54,7 +55,8 @@ def birth_month_updates(demography: DataFrame) -> DataFrame:
 
 def price_stat_updates(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Running min, max, exact sum and count of readable prices per watchlisted product."""
-    ids = F.broadcast(watchlist.select("product_id").distinct())
+    ids = watchlist.select("product_id")
+    ids = F.broadcast(ids) if has_at_most(ids) else ids
     values = prices.select("product_id", parse_price("price").alias("value")).join(ids, "product_id", "left_semi")
     return values.groupBy("product_id").agg(
         F.min("value").alias("min_price"),
