@@ -99,3 +99,17 @@ def test_text_sink_writes_plain_lines(spark, work_dir):
     parts = glob.glob(os.path.join(path, "part-*"))
     with open(parts[0], encoding="utf-8") as fh:
         assert sorted(fh.read().splitlines()) == ["ab-3", "ц-1"]
+
+
+def test_report_quotes_fields_like_rfc4180(spark, work_dir):
+    import csv
+
+    # Made-up names with the separator, quotes and Cyrillic text.
+    rows = [("Хлеб; «ржаной»", 1), ('Сыр "Российский", 1 кг', 2), ("plain", 3)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    path = os.path.join(work_dir, "quoted")
+    write_report(df, path, [F.col("n")])
+    part = glob.glob(os.path.join(path, "part-*"))[0]
+    with open(part, encoding="utf-8", newline="") as fh:
+        got = list(csv.reader(fh, delimiter=";"))
+    assert got == [["name", "n"]] + [[name, str(n)] for name, n in rows]

@@ -61,7 +61,8 @@ def write_report(
     """Write ``df`` as one sorted delimited file with a header, overwriting ``path``.
 
     Rows are sorted on the typed columns of ``df`` and only then rendered
-    by ``columns`` (default: as they are). The sort is a range sort across
+    by ``columns`` (default: as they are). Fields holding the separator or a
+    quote are quoted, with inner quotes doubled (RFC 4180). The sort is a range sort across
     tasks whose sorted partitions are concatenated in order by a single
     writer, so no single task sorts the whole report.
     """
@@ -74,6 +75,7 @@ def write_report(
         .option("sep", sep)
         .option("header", header)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     )
 
