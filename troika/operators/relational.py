@@ -24,6 +24,9 @@ _SIZE_CHECKS: dict[tuple, bool] = {}
 # Dimensions are a handful of files; beyond this many, stamping them costs more than counting.
 _MAX_STAMPED_FILES = 256
 
+# Remembered answers kept at most; the memory is cleared when full.
+_MAX_REMEMBERED = 4096
+
 
 def _file_stamps(df: DataFrame) -> tuple | None:
     """(path, length, modification time) of every input file, or None when the plan has non-file inputs."""
@@ -58,6 +61,8 @@ def has_at_most(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
         return _SIZE_CHECKS[key]
     answer = df.limit(max_rows + 1).count() <= max_rows
     if key is not None:
+        if len(_SIZE_CHECKS) >= _MAX_REMEMBERED:
+            _SIZE_CHECKS.clear()
         _SIZE_CHECKS[key] = answer
     return answer
 
