@@ -1,5 +1,7 @@
 """Plan properties: no Python UDFs, pruned scans, and results independent of partitioning."""
 
+import re
+
 import pytest
 
 from troika import jobs
@@ -63,3 +65,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
             _rows(text.top_words_per_book(tables["book_lines"])),
         ]
     assert t["_results"] == shuffled["_results"]
+
+
+def test_scale_shapes_in_plans(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    t = load_tables(spark, tables, ("prices", "watchlist", "demography", "book_lines"))
+    stat_plan = _plan(prices.price_stat(t["prices"], t["watchlist"]))
+    # Aggregates combine map-side before their shuffle.
+    assert "partial_min" in stat_plan and "partial_sum" in stat_plan
+    # Per-group top-k is cut per task before the shuffle.
+    young_plan = _plan(demographics.youngest_users_per_city(t["demography"]))
+    assert "WindowGroupLimit" in young_plan and "Partial" in young_plan
+    # Global top-k is a two-level take-ordered.
+    assert "TakeOrderedAndProject" in _plan(text.top_words(t["book_lines"]))
+    # The watchlist restriction is a broadcast semi-join.
+    assert re.search(r"BroadcastHashJoin \[[^]]*\], \[[^]]*\], LeftSemi", stat_plan)

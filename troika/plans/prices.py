@@ -28,9 +28,12 @@ def priced(prices: DataFrame) -> DataFrame:
 
 
 def watchlisted(prices: DataFrame, watchlist: DataFrame, small: bool | None = None) -> DataFrame:
-    """Parsed price rows of watchlisted products; repeated watchlist ids count once."""
+    """Parsed price rows of watchlisted products; repeated watchlist ids count once.
+
+    The integer key filter runs first, so only watchlisted rows are parsed.
+    """
     ids = watchlist.select("product_id")
-    return restrict_to(priced(prices), ids, "product_id", keys_small=small)
+    return priced(restrict_to(prices, ids, "product_id", keys_small=small))
 
 
 def _mean_price(total: str = "_total", count: str = "_n"):
