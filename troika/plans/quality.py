@@ -118,10 +118,11 @@ def price_outliers(prices: DataFrame, watchlist: DataFrame, whisker: float = 1.5
     """
     ids = watchlist.select("product_id")
     small = has_at_most(ids)
-    rows = prices.select("city_id", "product_id", "price", parse_price("price").alias("value")).where(
+    # The integer key filter runs first, so only watchlisted rows are parsed.
+    rows = prices.select("city_id", "product_id", "price").join(F.broadcast(ids) if small else ids, "product_id", "left_semi")
+    rows = rows.select("city_id", "product_id", "price", parse_price("price").alias("value")).where(
         F.col("value").isNotNull()
     )
-    rows = rows.join(F.broadcast(ids) if small else ids, "product_id", "left_semi")
     quartiles = rows.groupBy("product_id").agg(
         F.percentile_approx(F.col("value").cast("double"), [0.25, 0.75], accuracy).alias("_q")
     )
