@@ -228,7 +228,7 @@ def watchlist_price_coverage(watchlist: DataFrame, products: DataFrame, prices:
     """For each watchlisted product: named or not, readable price rows and distinct cities pricing it."""
     ids = watchlist.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     small = has_at_most(ids)
-    values = restrict_to(priced(prices), ids, "product_id", keys_small=small).where(F.col("value").isNotNull())
+    values = priced(restrict_to(prices, ids, "product_id", keys_small=small)).where(F.col("value").isNotNull())
     # (product, city) first: a partial aggregate that also makes the distinct count cheap.
     per_city = values.groupBy("product_id", "city_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_product = per_city.groupBy("product_id").agg(
