@@ -113,3 +113,17 @@ def test_report_quotes_fields_like_rfc4180(spark, work_dir):
     with open(part, encoding="utf-8", newline="") as fh:
         got = list(csv.reader(fh, delimiter=";"))
     assert got == [["name", "n"]] + [[name, str(n)] for name, n in rows]
+
+
+def test_sql_over_registered_views(spark, data_root):
+    from troika.plans import prices
+    from troika.sources.tables import load_tables, register_views
+
+    tables = f"{data_root}/odd"
+    register_views(spark, tables, ("prices", "watchlist"))
+    got = spark.sql(
+        "SELECT product_id, count(*) AS n FROM prices WHERE product_id IN (SELECT product_id FROM watchlist) GROUP BY product_id"
+    )
+    t = load_tables(spark, tables, ("prices", "watchlist"))
+    exp = prices.watchlisted(t["prices"], t["watchlist"]).groupBy("product_id").count()
+    assert _rows(got) == _rows(exp)

@@ -30,3 +30,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
     """Lazy DataFrames for several tables; nothing is read until an action runs."""
     return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> list[str]:
+    """Register each table as a temporary view under its own name, for SQL over the catalog.
+
+    Returns the registered names. The views are lazy scans: SQL over them
+    gets the same column pruning and filter pushdown as the DataFrame jobs.
+    """
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)
