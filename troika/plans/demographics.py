@@ -277,7 +277,9 @@ def approx_distinct_users_per_city(
     dozen users a single register collision already costs several percent;
     cities estimated below ``exact_below`` are therefore counted exactly
     with a two-level distinct (city, user) then city aggregation, which
-    ships at most about ``exact_below`` pairs per such city.
+    ships at most about ``exact_below`` pairs per such city. The per-city
+    estimates are checkpointed once (one row per city), since both the
+    choice of small cities and the result read them.
     """
     rows = demography.where(F.col("city_id").isNotNull()).select("city_id", "user_id")
     est = materialize(rows.groupBy("city_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est")))
