@@ -104,3 +104,11 @@ def test_price_outliers_match_brute_force(spark):
         exp += [(product, t) for v, t in vals if v < lo or v > hi]
     assert got == sorted(exp)
     assert (1, "5000") in got and (2, "1,00") in got
+
+
+def test_distinct_words_exact_for_small_vocabularies(spark):
+    from troika.plans import text
+
+    rows = [("b", i, " ".join(_letters(j) for j in range(i % 40))) for i in range(300)]
+    df = spark.createDataFrame(rows, "book string, line_no int, value string")
+    assert text.approx_distinct_words(df).first().distinct_words == 39.0

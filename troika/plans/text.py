@@ -66,9 +66,21 @@ def top_ngrams(lines: DataFrame, k: int = 10, n: int = 3, text: str = "value") -
     return top_n(counts, _by_count("ngram"), k).select("rank", "ngram", "cnt")
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, text: str = "value") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (relative error ``rsd``)."""
-    return word_tokens(lines, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+def approx_distinct_words(
+    lines: DataFrame, rsd: float = 0.01, text: str = "value", exact_below: int = 1000
+) -> DataFrame:
+    """Number of distinct words: a HyperLogLog++ estimate (relative error ``rsd``), exact when small.
+
+    The sketch's estimate is a whole number, so for a vocabulary of a few
+    dozen words one register collision would cost several percent; when
+    the estimate is below ``exact_below`` the words are counted exactly,
+    which then ships fewer than about that many distinct words.
+    """
+    tokens = word_tokens(lines, text)
+    est = tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    if est.first()[0] >= exact_below:
+        return est
+    return tokens.select("word").distinct().agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
 
 
 def approx_frequent_words(
