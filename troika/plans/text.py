@@ -8,7 +8,7 @@ per task before the final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troika.functions.text import letter_trigrams as trigram_array
@@ -134,16 +134,14 @@ __all__ = [
 ]
 
 
-# Every letter trigram is one of 26 ** 3 strings, a fixed bound on any set of trigrams.
-MAX_TRIGRAMS = 26**3
-
-
 def trigram_share_by_book(lines: DataFrame, more_than: int = 300, text: str = "value", book: str = "book") -> DataFrame:
     """Per book: its trigram occurrences and the share that are corpus-frequent trigrams.
 
-    The frequent set (totals above ``more_than``) holds at most 26 ** 3
-    trigrams whatever the corpus size, so it is broadcast to the per-book
-    counts; a book written in another language shows a low share.
+    The text is tokenised once into per-book trigram counts; each
+    trigram's corpus total then comes from a window over those counts
+    (one row per book and trigram, so never more rows per trigram than
+    there are books), and a trigram is frequent when its total exceeds
+    ``more_than``. A book written in another language shows a low share.
     ``frequent_share`` is rounded to 4 places; books without trigrams get NULL.
     """
     per_book = (
@@ -151,8 +149,8 @@ def trigram_share_by_book(lines: DataFrame, more_than: int = 300, text: str = "v
         .groupBy(book, "ngram")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    frequent = per_book.groupBy("ngram").agg(F.sum("cnt").alias("_total")).where(F.col("_total") > more_than)
-    marked = per_book.join(F.broadcast(frequent.select("ngram", F.lit(True).alias("_frequent"))), "ngram", "left")
+    total = F.sum("cnt").over(Window.partitionBy("ngram"))
+    marked = per_book.select(book, "cnt", (total > more_than).alias("_frequent"))
     totals = marked.groupBy(book).agg(
         F.sum("cnt").alias("trigrams"),
         F.sum(F.when(F.col("_frequent"), F.col("cnt")).otherwise(0)).alias("frequent_trigrams"),
