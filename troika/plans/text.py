@@ -15,6 +15,7 @@ from troika.functions.text import letter_trigrams as trigram_array
 from troika.functions.text import words
 from troika.operators.relational import top_n, top_n_per_group
 from troika.operators.sketches import frequent_items
+from troika.session import materialize
 from troika.sources.delimited import integer_field, split_key_value
 
 
@@ -77,7 +78,8 @@ def approx_distinct_words(
     which then ships fewer than about that many distinct words.
     """
     tokens = word_tokens(lines, text)
-    est = tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    # One row, written once: the branch below and the caller read the same estimate.
+    est = materialize(tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
     if est.first()[0] >= exact_below:
         return est
     return tokens.select("word").distinct().agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
