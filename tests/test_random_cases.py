@@ -68,3 +68,54 @@ def test_tokenisers_on_random_text(spark):
         assert [x for x in w if x] == [x for x in re.sub(r"[^a-z ]", "", line.lower()).split(" ") if x]
         runs = re.split(r"[^a-z]+", line.lower())
         assert t == [r[i : i + 3] for r in runs for i in range(len(r) - 2)]
+
+
+def test_extremes_and_pairs_on_random_groups(spark):
+    from troika.operators.relational import group_extremes, pair_extremes
+
+    rnd = random.Random(5)
+    rows = [(rnd.randint(1, 30), rnd.randint(1, 12), rnd.choice([None, *range(1, 8)])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g int, item int, v int")
+    got = sorted(tuple(r) for r in pair_extremes(group_extremes(df, "g", "item", "v"), "g", "item", "lo", "hi").collect())
+    exp = []
+    for g in sorted({r[0] for r in rows}):
+        vals = [(item, v) for gg, item, v in rows if gg == g and v is not None]
+        if not vals:
+            continue
+        mn, mx = min(v for _, v in vals), max(v for _, v in vals)
+        lows = sorted({i for i, v in vals if v == mn})
+        highs = sorted({i for i, v in vals if v == mx})
+        exp += [(g, lo, hi, mx - mn) for lo in lows for hi in highs]
+    assert got == sorted(exp)
+
+
+def test_top_n_per_group_on_random_rows(spark):
+    from troika.operators.relational import top_n_per_group
+
+    rnd = random.Random(6)
+    rows = [(rnd.randint(1, 20), rnd.randint(0, 50), f"k{rnd.randint(0, 999):03d}") for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g int, cnt int, k string")
+    got = sorted(
+        (r.g, r.rank, r.cnt, r.k)
+        for r in top_n_per_group(df, ["g"], [F.col("cnt").desc(), F.col("k")], 3).collect()
+    )
+    exp = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
+        exp += [(g, i + 1, c, k) for i, (_, c, k) in enumerate(ranked)]
+    assert got == sorted(exp)
+
+
+def test_first_match_join_on_random_rows(spark):
+    from troika.operators.relational import first_match_join
+
+    rnd = random.Random(7)
+    left = [(rnd.randint(1, 50), f"n{rnd.randint(0, 99):02d}") for _ in range(300)]
+    right = [(rnd.randint(1, 60), rnd.randint(1, 10**6) / 100) for _ in range(400)]
+    lf = spark.createDataFrame(left, "id int, name string")
+    rf = spark.createDataFrame(right, "id int, price double")
+    got = sorted(tuple(r) for r in first_match_join(lf, rf, "id", [F.col("name")], [F.col("price")]).collect())
+    exp = []
+    for key in sorted({k for k, _ in left} & {k for k, _ in right}):
+        exp.append((key, min(n for k, n in left if k == key), min(p for k, p in right if k == key)))
+    assert got == exp
