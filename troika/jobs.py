@@ -3,7 +3,9 @@
 ``tables_dir`` is a folder holding the input tables as ``<name>.parquet``.
 Jobs whose purpose includes writing (reports, text sinks, stages,
 quarantines) write under a fresh folder below the session's checkpoint root
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+(``spark.checkpoint.dir``). Report and text-sink jobs return what they
+wrote, read back, so collecting the result never recomputes the job;
+validation jobs return their counts, with the failing rows in the folder.
 """
 
 from __future__ import annotations
