@@ -23,6 +23,10 @@ from troika.streaming.core import compact, latest_rows, run_to_completion, strea
 # Micro-batches of updates to collect before folding them into a snapshot.
 COMPACT_EVERY = 50
 
+# Largest number of new files one micro-batch takes, so a large backlog is worked off in
+# bounded, separately committed batches (a restart repeats at most one of them).
+FILES_PER_BATCH = 1000
+
 PRICES_SCHEMA = "city_id int, product_id int, price string"
 DEMOGRAPHY_SCHEMA = (
     "user_id bigint, create_date bigint, birth_days int, gender int, "
@@ -91,7 +95,7 @@ def streaming_word_count(
     spark: SparkSession,
     source: str,
     work_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the word-count stream over ``source`` to the end of its input; returns current counts."""
@@ -106,7 +110,7 @@ def streaming_letter_trigrams(
     source: str,
     work_dir: str,
     more_than: int = 300,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the trigram stream; returns trigrams whose running total exceeds ``more_than``.
@@ -123,7 +127,7 @@ def streaming_birthdays_by_month(
     spark: SparkSession,
     source: str,
     work_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the birth-month stream; returns the current histogram."""
@@ -138,7 +142,7 @@ def streaming_price_stat(
     source: str,
     watchlist: DataFrame,
     work_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the price statistics stream; returns price_stat over everything processed so far."""
@@ -156,7 +160,7 @@ def streaming_price_stat(
 
 
 def incremental_price_ingest(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Append arriving price rows, typed, to a staged Parquet table exactly once; returns the table."""
     out, ckpt = _dirs(work_dir)
@@ -171,7 +175,7 @@ def streaming_registrations_windowed(
     source: str,
     work_dir: str,
     lateness: str = "400 days",
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the monthly registration stream by event time; returns counts per 'YYYY-MM'."""
