@@ -10,7 +10,7 @@ nowhere else has none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troika.llm.staging import stage
@@ -28,44 +28,78 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def _text_lines(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, line_no, line`` of every line that takes part."""
-    return (
+def _half_hashes(length: Column) -> list[Column]:
+    first = F.floor(length / 2).cast("int")
+    return [
+        F.xxhash64(F.lit("first"), length, F.left("line", first)),
+        F.xxhash64(F.lit("last"), length, F.right("line", length - first)),
+    ]
+
+
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """One row per distinct line: its hash, first place and the hashes of its halves.
+
+    A line of n characters meets others of n and of n + 1 characters, so it is
+    halved as a line of n and of n - 1: whatever the edit, one half agrees.
+    """
+    lines = (
         docs.select(
-            F.xxhash64("doc_id", "text").alias("row"),
             F.col("doc_id"),
+            F.xxhash64("doc_id", "text").alias("row"),
             F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
         )
         .withColumn("line", normalised(F.col("line")))
         .where(F.char_length("line") >= MIN_CHARS)
     )
+    n = F.char_length("line")
+    return lines.groupBy(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2")).agg(
+        F.min(F.struct("doc_id", "line_no", "row")).alias("place"),
+        F.first(F.array(*_half_hashes(n))).alias("halves"),
+        F.first(F.array(*_half_hashes(n - 1))).alias("halves_as_longer"),
+    )
 
 
-def _first_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, first place and the hashes of its halves.
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, sent to every task if a count shows that it is small enough."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST else df
 
-    A line of n characters meets others of n and of n + 1 characters, so it is
-    halved as a line of n and of n - 1: whatever the edit, one half agrees.
-    """
-    n = F.char_length("line")
 
-    def halves(length: Column) -> list[Column]:
-        first = F.floor(length / 2).cast("int")
-        return [
-            F.xxhash64(F.lit("first"), length, F.left("line", first)),
-            F.xxhash64(F.lit("last"), length, F.right("line", length - first)),
-        ]
+def _candidates(firsts: DataFrame) -> DataFrame:
+    """``place`` of each line that may be one edit from another, and where to vary it.
 
-    return (
-        _text_lines(docs)
-        .groupBy(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2"))
-        .agg(
-            F.min(F.struct("doc_id", "line_no", "row")).alias("place"),
-            F.first(F.array(*halves(n), *halves(n - 1))).alias("halves"),
-        )
+    The flags say which half of the line is to be varied, being the one that
+    isn't shared, and for what: ``replace`` and ``whole`` to meet lines as long
+    and longer ones, ``add`` to meet shorter ones.
+    """
+    halves = firsts.select("place", F.posexplode("halves").alias("side", "half"), F.lit(False).alias("longer")).unionByName(
+        firsts.select("place", F.posexplode("halves_as_longer").alias("side", "half"), F.lit(True).alias("longer"))
+    )
+    shared = stage(
+        halves.groupBy("half")
+        .agg(F.count_if(~F.col("longer")).alias("alike"), F.count_if("longer").alias("longer_ones"))
+        .where("alike > 1 or (alike = 1 and longer_ones > 0)"),
+        "line_halves",
+    )
+    own, vary = ~F.col("longer"), F.col("side") == 0
+    flags = {
+        "replace": own & (F.col("alike") > 1),
+        "whole": own & (F.col("longer_ones") > 0),
+        "add": F.col("longer"),
+    }
+    found = halves.join(_small(shared), "half").groupBy("place")
+    return found.agg(
+        *[F.bool_or(cond & (vary if part == "last" else ~vary)).alias(f"{kind}_{part}") for kind, cond in flags.items() for part in ("first", "last")]
     )
 
 
+def _texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates with their normalised line, read again from the row where each first stands."""
+    wanted = candidates.groupBy(F.col("place.row").alias("_row")).agg(F.collect_list(F.struct("*")).alias("found"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text").join(_small(stage(wanted, "line_rows")), "_row")
+    line = normalised(F.get(F.split("text", "\n"), F.col("place.line_no")))
+    return rows.select("text", F.inline("found")).withColumn("line", line).drop("text").dropDuplicates(["place"])
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """The keys under which lines one edit apart meet.
 
@@ -76,75 +110,52 @@ def _variants(lines: DataFrame) -> DataFrame:
     made of the changed block's variant and of one hash each for all before
     and after it, so that long lines are not hashed anew for every character.
     """
-    ids = ["h1", "h2", "place", "block"]
     start = F.col("block") * BLOCK
     n = F.char_length("line")
+    # The character in the middle of an odd line counts to the last half.
+    ends_in_first, ends_in_last = start < F.floor(n / 2) + 1, start + BLOCK >= F.floor((n - 1) / 2)
     blocks = lines.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(n / BLOCK).cast("int")))).select(
-        *ids,
+        "place",
+        "block",
+        *[((F.col(f"{k}_first") & ends_in_first) | (F.col(f"{k}_last") & ends_in_last)).alias(k) for k in ("replace", "add", "whole")],
         F.xxhash64(F.left("line", start)).alias("before"),
         F.substring("line", start + 1, F.lit(BLOCK + 1)).alias("own"),
         F.xxhash64(F.substring("line", start + BLOCK + 1, n)).alias("after"),
         F.xxhash64(F.substring("line", start + BLOCK + 2, n)).alias("after_longer"),
     )
     block = F.left("own", F.lit(BLOCK))
+    places = F.when(F.length("own") > 0, F.sequence(F.lit(1), F.char_length(block))).otherwise(F.array().cast("array<int>"))
 
     def without(text: Column, i: Column) -> Column:
         return F.concat(F.left(text, i - 1), F.substring(text, i + 1, F.lit(BLOCK + 1)))
 
-    size = F.char_length(block)
-    replaced = F.transform(
-        F.sequence(F.lit(1), size), lambda i: F.xxhash64("block", i, "before", without(block, i), "after")
-    )
-    added = F.transform(
-        F.sequence(F.lit(1), size), lambda i: F.xxhash64("block", "before", without(F.col("own"), i), "after_longer")
-    )
-    rows = blocks.where(size > 0)
-    whole = F.xxhash64("block", "before", block, "after")
-    kind = [F.lit("replaced").alias("kind"), F.lit("added").alias("kind"), F.lit("whole").alias("kind")]
-    return (
-        rows.select("h1", "h2", "place", kind[0], F.explode(replaced).alias("key"))
-        .unionByName(rows.select("h1", "h2", "place", kind[1], F.explode(added).alias("key")))
-        .unionByName(blocks.select("h1", "h2", "place", kind[2], whole.alias("key")))
-        .distinct()
-    )
+    def key(hashed: Column, kind: str) -> Column:
+        return F.struct(hashed.alias("key"), F.lit(kind).alias("kind"))
+
+    none = F.array().cast("array<struct<key:bigint,kind:string>>")
+    replaced = F.transform(places, lambda i: key(F.xxhash64(F.lit("same"), "block", i, "before", without(block, i), "after"), "replaced"))
+    added = F.transform(places, lambda i: key(F.xxhash64("block", "before", without(F.col("own"), i), "after_longer"), "added"))
+    whole = F.array(key(F.xxhash64("block", "before", block, "after"), "whole"))
+    made = [F.when(F.col(k), v).otherwise(none) for k, v in (("replace", replaced), ("add", added), ("whole", whole))]
+    return blocks.select("place", F.inline(F.concat(*made)))
 
 
 def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``(h1, h2)`` of distinct lines that are one edit from an earlier one."""
-    halves = firsts.select("h1", "h2", "place", F.explode("halves").alias("half"))
-    shared = stage(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "line_halves")
-    wanted = stage(halves.join(shared, "half").select("h1", "h2", "place").distinct(), "line_candidates")
-    if wanted.count() <= MAX_BROADCAST:
-        wanted = F.broadcast(wanted)
-    # The text of the candidates, from the row and line where each one first stands.
-    lines = _text_lines(docs).select("line", "line_no", "row", "doc_id")
-    first_at = wanted.select("h1", "h2", "place", F.col("place.row").alias("row"), F.col("place.line_no").alias("line_no"))
-    texts = stage(lines.join(first_at, ["row", "line_no"]).dropDuplicates(["h1", "h2"]).drop("row", "line_no", "doc_id"), "line_texts")
-
-    variants = stage(_variants(texts).withColumn("same", F.col("kind") == "replaced"), "line_variants")
-    line = F.struct("place", "h1", "h2")
-    met = (
-        variants.groupBy("same", "key")
-        .agg(F.count("*").alias("n"), F.min(line).alias("earliest"), F.min(F.when(F.col("kind") == "whole", line)).alias("entire"))
-        .where("n > 1 and (same or entire is not null)")
-    )
+    """``place`` of distinct lines that are one edit from an earlier one.
+
+    The lines under one key differ in one character at one place, or are one
+    line with a character added, so there are only so many; each is paired with
+    the earliest that it is one edit from.
+    """
+    texts = stage(_texts(docs, stage(_candidates(firsts), "line_candidates")), "line_texts")
+    under = Window.partitionBy("key")
+    entire = F.min(F.when(F.col("kind") == "whole", F.col("place"))).over(under)
     # Longer lines meet the whole line; the whole line meets the earliest of the longer ones.
-    partner = F.when(F.col("kind") == "added", F.col("entire")).otherwise(F.col("earliest"))
-    pairs = (
-        variants.join(met, ["same", "key"])
-        .select("h1", "h2", "place", partner.alias("with"))
-        .where("with.place < place")
-        .select("h1", "h2", F.col("with.h1").alias("k1"), F.col("with.h2").alias("k2"))
-        .distinct()
-    )
-    other = texts.select(F.col("h1").alias("k1"), F.col("h2").alias("k2"), F.col("line").alias("other"))
-    return (
-        pairs.join(texts.select("h1", "h2", "line"), ["h1", "h2"])
-        .join(other, ["k1", "k2"])
-        .where(F.levenshtein("line", "other", 1) >= 0)
-        .select("h1", "h2")
-        .distinct()
-    )
+    partner = F.when(F.col("kind") == "added", entire).otherwise(F.min("place").over(under))
+    pairs = _variants(texts).select("place", partner.alias("earlier")).where("earlier < place").distinct()
+    other = texts.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
+    near = pairs.join(texts.select("place", "line"), "place").join(other, "earlier")
+    return near.where(F.levenshtein("line", "other", 1) >= 0).select("place").distinct()
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -161,7 +172,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     firsts = stage(_first_lines(docs), "line_firsts")
     near = stage(near_repeats(docs, firsts), "line_near")
     kept = (
-        firsts.join(near, ["h1", "h2"], "left_anti")
+        firsts.select("place")
+        .join(near, "place", "left_anti")
         .groupBy(F.col("place.row").alias("_row"))
         .agg(F.collect_set("place.line_no").alias("_kept"))
     )
@@ -169,7 +181,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     kept_lines = F.coalesce("_kept", F.array().cast("array<int>"))
     lines = F.split("text", "\n")
     stays = F.filter(
-        lines, lambda line, i: (F.char_length(normalised(line)) < MIN_CHARS) | F.array_contains(kept_lines, i)
+        lines, lambda line, i: F.array_contains(kept_lines, i) | (F.char_length(normalised(line)) < MIN_CHARS)
     )
     return (
         joined.withColumn("_lines", stays)
