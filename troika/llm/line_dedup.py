@@ -25,7 +25,8 @@ BLOCK = 128
 
 def normalised(line: Column) -> Column:
     """Lower case, white space runs as one space, none at the ends."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    # Single spaces, which are most of the white space, are passed over.
+    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
 
 
 def _half_hashes(length: Column) -> list[Column]:
