@@ -47,9 +47,8 @@ def _first_lines(docs: DataFrame) -> DataFrame:
         docs.select(
             F.col("doc_id"),
             F.xxhash64("doc_id", "text").alias("row"),
-            F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
+            F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("line_no", "line"),
         )
-        .withColumn("line", normalised(F.col("line")))
         .where(F.char_length("line") >= MIN_CHARS)
     )
     n = F.char_length("line")

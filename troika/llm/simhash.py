@@ -86,7 +86,8 @@ def near_links(points: DataFrame, max_compared: int = MAX_COMPARED) -> DataFrame
     """
     keys = _keys(points)
     shared = stage(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "simhash_keys")
-    members = stage(keys.join(shared, "key"), "simhash_members")
+    # Always dealt by key, whatever the number of shared keys.
+    members = stage(keys.join(shared.hint("shuffle_hash"), "key"), "simhash_members")
     other = F.when(
         F.shiftright("key", 32) < 32, F.shiftrightunsigned("bits", 32)
     ).otherwise(F.col("bits").bitwiseAND(F.lit(_HALF)))
