@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words whose tokens a task remembers.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 800_000
 # Texts encoded together.
 BATCH = 256
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -59,15 +59,20 @@ class WordBpe:
 
     def merge(self, tokens: list[int]) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, until no pair is known."""
-        tokens = list(tokens)
-        while len(tokens) > 1:
-            none = (len(self.ranks), -1)
-            found = [self.ranks.get(pair, none) for pair in zip(tokens, tokens[1:], strict=False)]
-            rank, merged = min(found)
-            if merged < 0:
+        tokens, get, none = list(tokens), self.ranks.get, (len(self.ranks), -1)
+        found = [get(pair, none) for pair in zip(tokens, tokens[1:], strict=False)]
+        while found:
+            best = min(found)
+            if best is none:
                 break
-            at = next(i for i, f in enumerate(found) if f[0] == rank)
-            tokens[at : at + 2] = [merged]
+            at = found.index(best)
+            tokens[at : at + 2] = [best[1]]
+            # Only the pairs on either side of the merged token change.
+            del found[at]
+            if at:
+                found[at - 1] = get((tokens[at - 1], tokens[at]), none)
+            if at < len(found):
+                found[at] = get((tokens[at], tokens[at + 1]), none)
         return tokens
 
     def start(self, word: str) -> list[int]:
