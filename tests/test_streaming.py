@@ -78,13 +78,14 @@ def test_birthdays_stream_equals_batch(spark, data_root, work_dir):
     assert _rows(got) == _rows(demographics.birthdays_by_month(d))
 
 
-def test_registrations_stream_counts_on_time_rows(spark, data_root, work_dir):
+def test_registrations_stream_counts_late_rows_and_rows_without_a_date(spark, data_root, work_dir):
     d = spark.read.parquet(f"{data_root}/odd/demography.parquet")
     land = _landing(work_dir, _split(d, os.path.join(work_dir, "src"), 3), 3)
     got = {r.reg_month: r.cnt for r in streaming.streaming_registrations_windowed(
-        spark, land, os.path.join(work_dir, "state"), lateness="100000 days", files_per_batch=1).collect()}
-    exact = {r.reg_month: r.cnt for r in demographics.registrations_by_month(d).collect() if r.reg_month is not None}
+        spark, land, os.path.join(work_dir, "state"), files_per_batch=1).collect()}
+    exact = {r.reg_month: r.cnt for r in demographics.registrations_by_month(d).collect()}
     assert got == exact
+    assert sum(got.values()) == d.count()
 
 
 def test_compaction_keeps_results(spark, data_root, work_dir):

@@ -422,7 +422,10 @@ def top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_price_list(spark: SparkSession, tables_dir: str, ascending: bool = True) -> DataFrame:
     """The shop price list, written as one tab-separated file with header, sorted by price."""
     pr, pc = _t(spark, tables_dir, "shop_products", "shop_prices")
-    rows = shop.price_list(pr, pc)
+    # The join runs once; the report and the caller read its written rows.
+    staged = new_work_dir(spark, "shop_price_rows")
+    write_stage(shop.price_list(pr, pc), staged)
+    rows = read_stage(spark, staged)
     out = new_work_dir(spark, "shop_price_list")
     order = F.col("price").asc_nulls_first() if ascending else F.col("price").desc_nulls_last()
     write_report(rows, out, [order, F.col("product_id")], sep="\t")

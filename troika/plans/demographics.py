@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from troika.functions.dates import DEFAULT_AS_OF, age_years, birth_month, birth_month_wrap32, utc_year_month
 from troika.functions.numeric import mean_half_away, ratio_half_away
-from troika.operators.relational import has_at_most, restrict_to, top_n, top_n_per_group
-from troika.session import materialize
+from troika.operators.relational import has_at_most, top_n, top_n_per_group
 
 # Gender codes as the data dictionary defines them.
 MALE = 1
@@ -267,31 +266,17 @@ def demography_distinct(demography: DataFrame) -> DataFrame:
     return demography.select(*DEMOGRAPHY_COLUMNS).distinct()
 
 
-def approx_distinct_users_per_city(
-    demography: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct user ids per user-side city: a HyperLogLog++ estimate, exact for small cities.
-
-    The sketch (relative error ``rsd``) is one pass with per-task partial
-    sketches. Its estimates are whole numbers, so in a city with a few
-    dozen users a single register collision already costs several percent;
-    cities estimated below ``exact_below`` are therefore counted exactly
-    with a two-level distinct (city, user) then city aggregation, which
-    ships at most about ``exact_below`` pairs per such city. The per-city
-    estimates are checkpointed once (one row per city), since both the
-    choice of small cities and the result read them.
+def approx_distinct_users_per_city(demography: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct user ids per user-side city, from one pass with per-task HyperLogLog sketches.
+
+    A sketch has 2 to the ``log_size`` registers: the standard error is under
+    one percent, and small cities are counted all but exactly.
     """
-    rows = demography.where(F.col("city_id").isNotNull()).select("city_id", "user_id")
-    est = materialize(rows.groupBy("city_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select("city_id")
-    exact = (
-        restrict_to(rows.where(F.col("user_id").isNotNull()), small, "city_id")
-        .distinct()
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size))
+    return (
+        demography.where(F.col("city_id").isNotNull())
         .groupBy("city_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "city_id", "left").select(
-        "city_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_users")
+        .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("distinct_users"))
     )
 
 

@@ -303,7 +303,7 @@ def city_price_level(prices: DataFrame, watchlist: DataFrame, places: int = 4) -
     """How expensive each price-side city is, over the watchlisted products it prices.
 
     For every (city, product) the mean readable price is divided by the
-    product's mean over all cities (both exact); ``price_level`` is the
+    product's mean over all cities; ``price_level`` is the
     average of those ratios over the city's products, rounded to ``places``
     decimals (1.0 is the national level, 1.1 ten percent dearer). Only
     aggregates are joined: one row per (city, product) meets one row per
@@ -320,9 +320,9 @@ def city_price_level(prices: DataFrame, watchlist: DataFrame, places: int = 4) -
         F.sum("_city_total").alias("_total"), F.sum("_city_n").alias("_n")
     )
     per_product = F.broadcast(per_product) if small else per_product
-    ratio = (F.col("_city_total") * F.col("_n")) / (F.col("_total") * F.col("_city_n"))
+    ratio = (F.col("_city_total") * F.col("_n")).cast("double") / (F.col("_total") * F.col("_city_n")).cast("double")
     joined = per_city.join(per_product, "product_id").where(F.col("_total") != 0)
     return joined.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("products"),
-        F.round(F.avg(ratio.cast("double")), places).alias("price_level"),
+        F.round(F.avg(ratio), places).alias("price_level"),
     )

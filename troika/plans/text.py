@@ -15,7 +15,6 @@ from troika.functions.text import letter_trigrams as trigram_array
 from troika.functions.text import words
 from troika.operators.relational import top_n, top_n_per_group
 from troika.operators.sketches import frequent_items
-from troika.session import materialize
 from troika.sources.delimited import integer_field, split_key_value
 
 
@@ -67,22 +66,14 @@ def top_ngrams(lines: DataFrame, k: int = 10, n: int = 3, text: str = "value") -
     return top_n(counts, _by_count("ngram"), k).select("rank", "ngram", "cnt")
 
 
-def approx_distinct_words(
-    lines: DataFrame, rsd: float = 0.01, text: str = "value", exact_below: int = 1000
-) -> DataFrame:
-    """Number of distinct words: a HyperLogLog++ estimate (relative error ``rsd``), exact when small.
+def approx_distinct_words(lines: DataFrame, log_size: int = 14, text: str = "value") -> DataFrame:
+    """Approximate number of distinct words, from one pass with per-task HyperLogLog sketches.
 
-    The sketch's estimate is a whole number, so for a vocabulary of a few
-    dozen words one register collision would cost several percent; when
-    the estimate is below ``exact_below`` the words are counted exactly,
-    which then ships fewer than about that many distinct words.
+    A sketch has 2 to the ``log_size`` registers: the standard error is under
+    one percent, and small vocabularies are counted all but exactly.
     """
-    tokens = word_tokens(lines, text)
-    # One row, written once: the branch below and the caller read the same estimate.
-    est = materialize(tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
-    if est.first()[0] >= exact_below:
-        return est
-    return tokens.select("word").distinct().agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("word", log_size))
+    return word_tokens(lines, text).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("distinct_words"))
 
 
 def approx_frequent_words(

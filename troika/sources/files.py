@@ -7,13 +7,12 @@ Writes always overwrite their own folder and never a folder the plan reads.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troika.session import join_path, local_path
+from troika.session import join_path
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -28,9 +27,6 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
@@ -62,16 +58,15 @@ def write_report(
 
     Rows are sorted on the typed columns of ``df`` and only then rendered
     by ``columns`` (default: as they are). Fields holding the separator or a
-    quote are quoted, with inner quotes doubled (RFC 4180). The sort is a range sort across
-    tasks whose sorted partitions are concatenated in order by a single
-    writer, so no single task sorts the whole report.
+    quote are quoted, with inner quotes doubled (RFC 4180). One file in order
+    takes one writer: it sorts the rows itself, spilling to disk as needed, so
+    the order doesn't depend on how partitions are brought together.
     """
-    sorted_rows = df.orderBy(*order)
+    sorted_rows = df.repartition(1).sortWithinPartitions(*order)
     if columns is not None:
         sorted_rows = sorted_rows.select(*columns)
     (
-        sorted_rows.coalesce(1)
-        .write.mode("overwrite")
+        sorted_rows.write.mode("overwrite")
         .option("sep", sep)
         .option("header", header)
         .option("encoding", "UTF-8")

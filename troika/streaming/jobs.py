@@ -70,24 +70,14 @@ def price_stat_updates(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def registration_updates(demography: DataFrame, lateness: str = "400 days") -> DataFrame:
-    """Profiles created per UTC month, by event time, ignoring rows later than ``lateness``.
+def registration_updates(demography: DataFrame) -> DataFrame:
+    """Profiles created per UTC month, by event time; every row counts, however late it comes.
 
-    The event time is the start of the creation month; the watermark trails
-    the newest month seen by ``lateness``, so state for older months is
-    dropped and rows arriving after that are not counted.
+    The state is one row per month, so it stays small without a watermark,
+    which would drop late rows. Rows without a date are counted under NULL.
     """
-    ms = F.col("create_date")
-    day = ((ms - F.pmod(ms, F.lit(86_400_000))) / F.lit(86_400_000)).cast("int")
-    first_day = F.trunc(F.date_from_unix_date(day), "month")
-    month_start = F.timestamp_seconds(F.unix_date(first_day).cast("long") * F.lit(86_400))
-    events = demography.where(ms.isNotNull()).select(
-        month_start.alias("month_start"), utc_year_month(ms).alias("reg_month")
-    )
-    return (
-        events.withWatermark("month_start", lateness)
-        .groupBy("month_start", "reg_month")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    return demography.groupBy(utc_year_month(F.col("create_date")).alias("reg_month")).agg(
+        F.count(F.lit(1)).alias("cnt")
     )
 
 
@@ -174,13 +164,22 @@ def streaming_registrations_windowed(
     spark: SparkSession,
     source: str,
     work_dir: str,
-    lateness: str = "400 days",
+    lateness_days: int = 400,
     files_per_batch: int | None = FILES_PER_BATCH,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Run the monthly registration stream by event time; returns counts per 'YYYY-MM'."""
+    """Run the monthly registration stream by event time; returns counts per 'YYYY-MM'.
+
+    ``closed`` tells months that ended more than ``lateness_days`` before the
+    newest one began: few more rows are to be expected there. Those that do
+    come are counted all the same.
+    """
     out, ckpt = _dirs(work_dir)
     demography = stream_table(spark, source, DEMOGRAPHY_SCHEMA, files_per_batch)
-    run_to_completion(registration_updates(demography, lateness), out, ckpt)
-    compact(spark, out, ["month_start", "reg_month"], ["cnt"], compact_every)
-    return latest_rows(spark, out, ["month_start", "reg_month"], ["cnt"]).select("reg_month", "cnt")
+    run_to_completion(registration_updates(demography), out, ckpt)
+    compact(spark, out, ["reg_month"], ["cnt"], compact_every)
+    months = latest_rows(spark, out, ["reg_month"], ["cnt"])
+    start = F.to_date(F.concat("reg_month", F.lit("-01")))
+    newest = months.agg(F.max(start).alias("_newest"))
+    closed = F.add_months(start, 1) < F.date_sub("_newest", lateness_days)
+    return months.crossJoin(F.broadcast(newest)).select("reg_month", "cnt", F.coalesce(closed, F.lit(False)).alias("closed"))
