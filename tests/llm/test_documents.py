@@ -157,10 +157,8 @@ def slow_dedup(texts):
         kept = []
         for line in text.split("\n"):
             plain = " ".join(line.lower().split())
-            if len(plain) < line_dedup.MIN_CHARS:
-                kept.append(line)
-                continue
-            if not any(one_edit(plain, s) for s in seen):
+            near = len(plain) >= line_dedup.MIN_CHARS
+            if not plain or not any(plain == s or (near and len(s) >= line_dedup.MIN_CHARS and one_edit(plain, s)) for s in seen):
                 kept.append(line)
             seen.append(plain)
         out.append("\n".join(kept))
@@ -190,6 +188,14 @@ def test_lines_one_edit_from_an_earlier_one_go(spark):
     assert [got[i] for i in range(len(texts))] == slow_dedup(texts)
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    texts = ["Read more\n\nnineteen characters", "read  more \nRead mare\n \n\t", "nineteen character\nnineteen charactersx\nx", "X\nread more"]
+    got = {x["doc_id"]: (x["text"], x["dropped_lines"]) for x in line_dedup.dedup_lines(made_up(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == [
+        (texts[0], 0), ("Read mare\n \n\t", 1), (texts[2], 0), ("", 2),
+    ]
+
+
 def test_line_dedup_of_odd_rows(spark):
     line = "the same long line again and again"
     docs = made_up(spark, [None, "", line, line, line + "\n" + line])

@@ -5,7 +5,7 @@ equal. So every line is indexed under all its variants with one character
 deleted, equal variants are joined, and the edit distance of the joined lines
 is checked. Only lines that can have a partner are expanded: one edit leaves the
 first or the second half of a line as it was, so a line whose halves occur
-nowhere else has none.
+nowhere else has none. Exact repeats are grouped by hash, whatever their length.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from troika.llm.staging import stage
 
-# Shorter lines say too little to call a repeat redundant.
+# In shorter lines one character makes too much of a difference: only exact repeats count.
 MIN_CHARS = 20
 # Lines up to which a list of them is sent to every task: 40 bytes each.
 MAX_BROADCAST = 200_000
@@ -38,10 +38,11 @@ def _half_hashes(length: Column) -> list[Column]:
 
 
 def _first_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, first place and the hashes of its halves.
+    """One row per distinct line that isn't blank: its hash, first place and the hashes of its halves.
 
     A line of n characters meets others of n and of n + 1 characters, so it is
-    halved as a line of n and of n - 1: whatever the edit, one half agrees.
+    halved as a line of n and of n - 1: whatever the edit, one half agrees. Lines
+    under ``MIN_CHARS`` characters have no halves, as they only meet their equals.
     """
     lines = (
         docs.select(
@@ -49,13 +50,13 @@ def _first_lines(docs: DataFrame) -> DataFrame:
             F.xxhash64("doc_id", "text").alias("row"),
             F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("line_no", "line"),
         )
-        .where(F.char_length("line") >= MIN_CHARS)
+        .where("line != ''")
     )
     n = F.char_length("line")
     return lines.groupBy(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2")).agg(
         F.min(F.struct("doc_id", "line_no", "row")).alias("place"),
-        F.first(F.array(*_half_hashes(n))).alias("halves"),
-        F.first(F.array(*_half_hashes(n - 1))).alias("halves_as_longer"),
+        F.first(F.when(n >= MIN_CHARS, F.array(*_half_hashes(n)))).alias("halves"),
+        F.first(F.when(n >= MIN_CHARS, F.array(*_half_hashes(n - 1)))).alias("halves_as_longer"),
     )
 
 
@@ -163,9 +164,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared in lower case with white space evened out. Earliest is
     the smallest ``doc_id`` (null first), then the smallest line number. A line
-    is dropped if an earlier one equals it or is one inserted, deleted or
-    replaced character away; what stays is unchanged and in order. Lines under
-    ``MIN_CHARS`` characters always stay. Null texts stay null; a text of
+    is dropped if an earlier one equals it or, both having ``MIN_CHARS``
+    characters and more, is one inserted, deleted or replaced character away;
+    what stays is unchanged and in order. Blank lines always stay. Null texts stay null; a text of
     which no line stays becomes empty. Rows repeated with one id and text keep
     the same lines. All columns of ``docs`` are returned.
     """
@@ -180,9 +181,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     joined = docs.withColumn("_this", F.xxhash64("doc_id", "text")).join(kept, F.col("_this") == F.col("_row"), "left")
     kept_lines = F.coalesce("_kept", F.array().cast("array<int>"))
     lines = F.split("text", "\n")
-    stays = F.filter(
-        lines, lambda line, i: F.array_contains(kept_lines, i) | (F.char_length(normalised(line)) < MIN_CHARS)
-    )
+    stays = F.filter(lines, lambda line, i: F.array_contains(kept_lines, i) | ~F.rlike(line, F.lit(r"\S")))
     return (
         joined.withColumn("_lines", stays)
         .withColumn("dropped_lines", F.coalesce(F.size(lines) - F.size("_lines"), F.lit(0)))
