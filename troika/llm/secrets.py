@@ -1,7 +1,8 @@
 """Find secrets in texts and remove false positives with a random forest.
 
-Every long run of characters that could be a key is a candidate. A forest
-learned from labelled findings tells keys from checksums, ids and names by the
+Every long run of characters that could be a key is a candidate, and so is
+whatever follows a word such as key, token or password. A forest learned from
+labelled findings tells keys from checksums, ids, names and plain words by the
 candidate's length, how its characters follow each other, how much of it the
 corpus's common words cover, the path of the document and the words around.
 """
@@ -27,7 +28,22 @@ MAX_TRAINING = 20_000
 # Common words that count as a dictionary; all tasks get them.
 DICTIONARY = 20_000
 THRESHOLD = 0.5
-_CANDIDATE = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[\w+/-]{16,}={0,2}", re.ASCII)
+# Characters of a value after such a word; keeps texts without spaces from being copied for each word.
+MAX_NAMED = 256
+_LONG = re.compile(r"(?<![\w+/-])(?=[+/_-]*[0-9A-Za-z])[\w+/-]{16,}={0,2}", re.ASCII)
+_NAME = re.compile(
+    r"pass(?:w|phrase|code|key|(?![a-z]))|pwd|kennwort|secret|token|key|credential|bearer|auth(?![a-z])|authorization",
+    re.ASCII | re.IGNORECASE,
+)
+# The value follows at once, or after a few words and a colon, an equals sign or "is".
+_LEADS = [
+    re.compile(r"[\w-]*[\"'`]?[ \t]+(?![:=])"),
+    re.compile(r"[^\n:=]{0,40}?(?:[:=]+>?|\bis\b)\s{0,8}", re.IGNORECASE),
+]
+_QUOTED = re.compile(rf"([\"'`])([^\n]{{1,{MAX_NAMED}}}?)\1")
+_GROUPS = re.compile(r"[A-Za-z]{4}(?: [A-Za-z]{4}){3}(?!\w)")
+_PLAIN = re.compile(rf"[\"'`]?(\S{{1,{MAX_NAMED}}})")
+_DELIMITER = re.compile(r"[\"'`,;&<>(){}\[\]]")
 _WORD = re.compile(r"[^\W\d_]+")
 _RUN = re.compile(r"[a-z]+")
 # Words and path parts are hashed into so many columns each.
@@ -73,6 +89,32 @@ def _hashed(words: list[str]) -> list[float]:
     return out
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``.
+
+    Where a value without quotes ends is not certain, as punctuation may belong
+    to it. It is given up to the next white space, without punctuation at its
+    end, and up to the first delimiter.
+    """
+    found = {m.span() for m in _LONG.finditer(text)}
+    for name in _NAME.finditer(text):
+        for lead in _LEADS:
+            if not (led := lead.match(text, name.end())):
+                continue
+            at = led.end()
+            if quoted := _QUOTED.match(text, at):
+                found.add(quoted.span(2))
+                continue
+            if groups := _GROUPS.match(text, at):
+                found.add(groups.span())
+            if plain := _PLAIN.match(text, at):
+                start, value = plain.start(1), plain[1]
+                cut = _DELIMITER.search(value)
+                sizes = {len(value), len(value.rstrip(".,;:!?\"'`)]}>")), cut.start() if cut else len(value)}
+                found |= {(start, start + n) for n in sizes if n}
+    return sorted(found)
+
+
 def candidates(docs: DataFrame, words: dict[str, float]) -> DataFrame:
     """``doc_id, start, value, features`` of every candidate in ``docs(doc_id, path, text)``."""
     shared = docs.sparkSession.sparkContext.broadcast((words, transitions(words)))
@@ -82,25 +124,26 @@ def candidates(docs: DataFrame, words: dict[str, float]) -> DataFrame:
         for b in batches:
             rows = []
             for doc_id, path, text in zip(b["doc_id"], b["path"], b["text"], strict=True):
-                for m in _CANDIDATE.finditer(text or ""):
-                    value, low = m[0], m[0].lower()
-                    before = _WORD.findall((text[max(0, m.start() - 40) : m.start()]).lower())[-3:]
-                    after = _WORD.findall((text[m.end() : m.end() + 20]).lower())[:1]
+                for start, end in spans(text or ""):
+                    value = text[start:end]
+                    low = value.lower()
+                    before = _WORD.findall((text[max(0, start - 40) : start]).lower())[-3:]
+                    after = _WORD.findall((text[end : end + 20]).lower())[:1]
                     steps = [chance.get(a + c, -9.0) for a, c in zip(low, low[1:], strict=False)]
                     shares = [n / len(value) for n in Counter(value).values()]
                     features = [
                         float(len(value)),
-                        sum(steps) / len(steps),
+                        sum(steps) / max(1, len(steps)),
                         covered(value, known),
                         -sum(p * math.log2(p) for p in shares),
                         sum(map(str.isdigit, value)) / len(value),
                         sum(map(str.isupper, value)) / len(value),
-                        float(sum(c in "-_/+=" for c in value)),
+                        float(sum(not c.isalnum() for c in value)),
                         *_hashed(before[-2:]),
                         *_hashed(after),
                         *_hashed(_WORD.findall((path or "").lower())),
                     ]
-                    rows.append((doc_id, m.start(), value, features))
+                    rows.append((doc_id, start, value, features))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "value", "features"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("path").cast("string"), F.col("text").cast("string"))
@@ -125,9 +168,10 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = THRESH
 
     Returns ``doc_id, start, length, value_sha256, score, is_secret``; the values
     themselves are not passed on. Candidates are runs of 16 and more ASCII
-    letters, digits and ``+/-_`` with at least one letter and one digit. With no
-    usable labels every candidate counts as a secret, with a null score. Null
-    texts have no candidates.
+    letters, digits and ``+/-_``, and values of up to ``MAX_NAMED`` characters
+    of any kind after a word such as key, token or password; they can overlap.
+    With no usable labels every candidate counts as a secret, with a null
+    score. Null texts have no candidates.
     """
     words = common_words(docs)
     found = stage(candidates(docs, words), "secrets")
