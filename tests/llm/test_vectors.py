@@ -72,3 +72,10 @@ def test_few_vectors_are_all_returned(spark):
     assert vector_join.near_duplicate_vectors(few.limit(0)).count() == 0
 
 
+def test_rescaled_copies_link_across_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "PER_PIVOT", 10)
+    r = np.random.default_rng(6)
+    one = r.normal(size=16)
+    copies = [(i, np.float32(one * s).tolist(), 0) for i, s in enumerate(r.uniform(0.5, 2, size=1500))]
+    got = vector_join.near_duplicate_vectors(spark.createDataFrame(copies, SCHEMA)).collect()
+    assert {(x["n_links"], x["component_id"]) for x in got} == {(1499, 0)}

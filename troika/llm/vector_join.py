@@ -25,6 +25,8 @@ MIN_COSINE = 0.98
 # Vectors for each pivot, and pivots at most: all tasks get them.
 PER_PIVOT = 1000
 MAX_PIVOTS = 4096
+# Least distance between pivots. At much smaller ones rounding hides on which side of their middle a vector lies.
+APART = 1e-3
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -32,6 +34,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _spaced(pivots: np.ndarray) -> np.ndarray:
+    """``pivots`` without those closer than ``APART`` to an earlier one that stays."""
+    close = 2 - 2 * pivots @ pivots.T < APART**2
+    stays = np.ones(len(pivots), bool)
+    for i in range(len(pivots)):
+        if stays[i]:
+            stays[i + 1 :] &= ~close[i, i + 1 :]
+    return pivots[stays]
+
+
 def _cells(points: DataFrame, pivots: dict, radius: float) -> DataFrame:
     """``node, n, vector, label, width, cell, home``: each vector in its own cell and those near enough.
 
@@ -118,7 +130,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     pivots: dict = {}
     for r in chosen:
         pivots.setdefault((r["label"], r["width"]), []).append(r["vector"])
-    pivots = {k: _unit(matrix(v)) for k, v in pivots.items()}
+    pivots = {k: _spaced(_unit(matrix(v))) for k, v in pivots.items()}
 
     cells = stage(_cells(sized, pivots, radius), "vector_cells")
     tiles = tiled(cells.where("home"), cells, ["label", "width", "cell"], "node")
