@@ -1,7 +1,8 @@
 """Rebuild conversations from messages that quote each other.
 
 Quoted passages are told by their ``>`` marks and looked up, by a hash of their
-normalised text, among what earlier messages said themselves. The message that
+normalised text, among what earlier messages said themselves. A passage that
+nobody said as a whole is looked up by its sentences and lines. The message that
 a reply quotes at the shallowest level is its parent; replies and parents make
 up the conversations.
 """
@@ -13,20 +14,26 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troika.llm.staging import SLICES, running_total, stage
 
 _MARKS = re.compile(r"[ \t]*((?:>[ \t]?)+)")
+_SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])\s*")
 
 
-def passages(text: str | None) -> tuple[str, list[tuple[int, int, int]]]:
-    """What a message says itself, and its passages as (level, hash, characters).
+def _hash(plain: str) -> int:
+    return xxhash.xxh64_intdigest(plain.encode("utf-8", "surrogatepass")) - 2**63
+
+
+def passages(text: str | None) -> tuple[str, list[tuple[int, int, int, dict[int, int]]]]:
+    """What a message says itself, and its passages as (level, hash, characters, parts).
 
     A passage is a run of lines of one quote level (0: not quoted) without a
     blank one between. Case and white space don't count, so quotes that were
-    wrapped anew still agree. Blank lines around quotes are dropped.
+    wrapped anew still agree. Parts are the hashes of the passage's sentences and
+    lines with their characters. Blank lines around quotes are dropped.
     """
     runs: list[tuple[int, list[str]]] = []
     own: list[str] = []
@@ -46,8 +53,10 @@ def passages(text: str | None) -> tuple[str, list[tuple[int, int, int]]]:
             last = level
     found = []
     for level, lines in runs:
-        plain = " ".join(" ".join(lines).lower().split())
-        found.append((level, xxhash.xxh64_intdigest(plain.encode("utf-8", "surrogatepass")) - 2**63, len(plain)))
+        even = [" ".join(line.lower().split()) for line in lines]
+        plain = " ".join(even)
+        parts = {part for part in (*_SENTENCE_END.split(plain), *even) if part}
+        found.append((level, _hash(plain), len(plain), {_hash(part): len(part) for part in parts}))
     return re.sub(r"\n{3,}", "\n\n", "\n".join(own)).strip("\n"), found
 
 
@@ -55,8 +64,12 @@ def _parsed(messages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             done = [passages(t) for t in b["text"]]
-            found = [[{"level": v, "hash": h, "chars": c} for v, h, c in d[1]] for d in done]
-            yield b.assign(text=[d[0] for d in done], passages=found)
+            found = [[{"passage": i, "level": v, "hash": h, "chars": c} for i, (v, h, c, _) in enumerate(d[1])] for d in done]
+            parts = [
+                [{"passage": i, "level": v, "hash": h, "chars": c} for i, (v, _, _, p) in enumerate(d[1]) for h, c in p.items()]
+                for d in done
+            ]
+            yield b.assign(text=[d[0] for d in done], passages=found, parts=parts)
 
     rows = messages.select(
         F.col("message_id").cast("long").alias("message_id"),
@@ -64,22 +77,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
         F.col("author").cast("string").alias("author"),
         F.col("text").cast("string").alias("text"),
     )
+    found = "array<struct<passage int, level int, hash long, chars int>>"
     return rows.where("message_id is not null").dropDuplicates(["message_id"]).mapInPandas(
-        run,
-        "message_id long, sent long, author string, text string, passages array<struct<level int, hash long, chars int>>",
+        run, f"message_id long, sent long, author string, text string, passages {found}, parts {found}"
     )
 
 
-def _parents(parsed: DataFrame, piece) -> DataFrame:
-    """``message_id, parent_id`` of every message that quotes an earlier one.
+def _holders(each: DataFrame) -> DataFrame:
+    """``message_id, passage, level, chars, holder``: the latest earlier message that said what is quoted.
 
-    Each quoted passage goes to the latest earlier message with that passage.
-    A passage that very many messages hold is cut into pieces of time: the
-    latest holder is looked up in the same piece, else in the ones before.
+    Text that very many messages hold is cut into pieces of time: the latest
+    holder is looked up in the same piece, else in the ones before.
     """
-    each = stage(
-        parsed.select("message_id", "sent", F.inline("passages")).withColumn("piece", piece), "quote_passages"
-    )
     at = F.struct("sent", "message_id")
     original = F.when(F.col("level") == 0, at)
     order = [F.col("sent"), F.col("message_id"), F.desc("level")]
@@ -92,15 +101,35 @@ def _parents(parsed: DataFrame, piece) -> DataFrame:
         .where("deepest > 0")
         .select("hash", "piece", "carried")
     )
-    held = (
+    return (
         each.withColumn("near", F.max(original).over(within))
         .where("level > 0")
         .join(carried, ["hash", "piece"])
         .withColumn("holder", F.coalesce("near", "carried"))
         .where("holder is not null")
-        .groupBy("message_id", "holder")
-        .agg(F.min("level").alias("level"), F.sum("chars").alias("chars"))
+        .select("message_id", "passage", "level", "chars", "holder")
+    )
+
+
+def _parents(parsed: DataFrame, piece: Column) -> DataFrame:
+    """``message_id, parent_id`` of every message that quotes an earlier one.
+
+    Each quoted passage goes to the latest earlier message with that passage.
+    If there is none, each of its sentences and lines goes to the latest earlier
+    message with that one.
+    """
+    each = stage(
+        parsed.select("message_id", "sent", F.inline("passages")).withColumn("piece", piece), "quote_passages"
     )
+    found = stage(_holders(each), "quote_holders")
+    own = ["message_id", "passage"]
+    unknown = stage(each.where("level > 0").select(own).join(found, own, "left_anti"), "quote_unknown")
+    if not unknown.isEmpty():
+        parts = parsed.select("message_id", "sent", F.inline("parts")).withColumn("piece", piece)
+        wanted = stage(parts.where("level > 0").join(unknown, own, "left_semi"), "quote_parts")
+        said = parts.where("level = 0").join(wanted.select("hash").distinct(), "hash", "left_semi")
+        found = found.unionByName(_holders(stage(wanted.unionByName(said), "quote_parts")))
+    held = found.groupBy("message_id", "holder").agg(F.min("level").alias("level"), F.sum("chars").alias("chars"))
     best = F.max_by("holder", F.struct(-F.col("level"), F.col("chars"), F.col("holder")))
     return held.groupBy("message_id").agg(best.alias("parent")).select("message_id", F.col("parent.message_id").alias("parent_id"))
 
@@ -112,8 +141,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``author`` and ``text``. Returns ``conversation_id`` (the id of its first
     message), ``position`` from 0, ``message_id, parent_id`` (null for the first
     message), ``depth, author`` and ``text``. Messages stand in order of time,
-    which puts each after the one it answers. A message that quotes nothing
-    known starts a conversation. Rows without an id are left out, repeated ids
+    which puts each after the one it answers. Quotes are known by whole passages,
+    else by whole sentences or lines. A message that quotes nothing known starts
+    a conversation. Rows without an id are left out, repeated ids
     count once, null times come first and null texts are empty.
     """
     parsed = stage(_parsed(messages), "quotes")
@@ -136,7 +166,7 @@ def conversations(messages: DataFrame) -> DataFrame:
         ups = stage(ups.join(above, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")), "quote_roots")
 
     told = stage(
-        parsed.drop("passages").join(parents, "message_id", "left").join(ups.withColumnRenamed("up", "conversation_id"), "message_id"),
+        parsed.drop("passages", "parts").join(parents, "message_id", "left").join(ups.withColumnRenamed("up", "conversation_id"), "message_id"),
         "quote_messages",
     )
     placed = running_total(
