@@ -7,22 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troika.llm import bpe, line_dedup, mixing, nearest, quality, sharding, simhash, vector_join
+from troika.llm import bpe, line_dedup, mixing, nearest, packing, quality, sharding, simhash, vector_join
 from troika.sources.tables import read_table
 
 SHARDS = 40
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
-def vocabulary_text(spark: SparkSession, folder: str | None = None) -> str:
-    """The vocabulary that ``encoded_documents`` uses, from ``folder`` or else $TOKENIZER_DIR.
+def vocabulary_text(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY) -> str:
+    """The vocabulary ``name``, by default that of ``encoded_documents``, from ``folder`` or else $TOKENIZER_DIR.
 
     A folder without a scheme is read on the machine that starts the job.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     if "://" in folder:
-        return bpe.read_definition(spark, f"{folder}/{VOCABULARY}")
-    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as f:
+        return bpe.read_definition(spark, f"{folder}/{name}")
+    with open(os.path.join(folder, name), encoding="utf-8") as f:
         return f.read()
 
 
@@ -73,3 +74,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every vector whose id is divisible by 20."""
     return nearest.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in pieces of up to 2,048, packed into sequences of that length."""
+    vocabulary = vocabulary_text(spark, vocabulary_dir, BYTE_VOCABULARY)
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), vocabulary)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests)

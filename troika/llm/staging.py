@@ -23,6 +23,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_in_order(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """``df`` written sorted by ``order``, with ``piece`` and ``at``.
+
+    ``at`` is a long that rises with the order and by one from row to row of a
+    ``piece``, an int that rises as well. Rows that are equal in ``order`` share
+    a piece, so many of them should differ in a last column.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(ranged.select("*", F.spark_partition_id().alias("piece"), F.monotonically_increasing_id().alias("at")), name)
+
+
+def numbered(df: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
+    """``df`` with ``place``, a row's number in its group from 0, and ``members``, the group's rows.
+
+    ``group`` names a column without nulls. A group of any size is spread over many tasks.
+    """
+    rows = stage_in_order(df, [group, *order], name)
+    parts = rows.groupBy(group, "piece").agg(F.min("at").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(group)
+    before = F.coalesce(F.sum("_rows").over(whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = parts.select(group, "piece", (before - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("members"))
+    return rows.join(shifts, [group, "piece"]).withColumn("place", F.col("at") + F.col("_shift")).drop("piece", "at", "_shift")
+
+
 def hash_slice(hashed: Column, slices: int = SLICES) -> Column:
     """Slice 0 to ``slices`` - 1 of a signed 64-bit hash, rising with the hash."""
     width = 2**64 // slices
