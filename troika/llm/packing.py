@@ -111,52 +111,58 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = LIMIT) -> DataFr
     return rows.mapInPandas(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
-def _fitted(items: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
-    """``item, length, sequence_id`` of all ``items(item, length)``, the last one null where no gap was left.
+def _round(items: DataFrame, gaps: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
+    """``items(item, length)`` with ``sequence_id``, null where no gap was left, and ``gaps(sequence_id, room)`` after that.
 
     A gap that is certain to hold several items counts as so many equal gaps.
     Going up in size, an item opens a bracket and a gap closes one: each gap gets
     the item of the bracket that it closes. Both ends of a bracket are neighbours
     among all ends of one depth, and a depth has two ends for each size at most.
     """
-    times = F.greatest(F.floor(F.col("room") / longest), F.lit(1)).cast("int")
-    places = gaps.withColumn("times", times).select(
-        F.floor(F.col("room") / F.col("times")).alias("size"), F.lit(1).alias("closes"), "sequence_id", F.explode(F.sequence(F.lit(1), "times")).alias("item")
+    times = F.greatest(F.floor(F.col("room") / longest), F.lit(1))
+    shares = gaps.withColumn("times", times).select(
+        F.floor(F.col("room") / F.col("times")).alias("size"), F.lit(1).alias("closes"), "sequence_id", "room",
+        F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("item"),
     )
-    both = items.select(F.col("length").alias("size"), F.lit(0).alias("closes"), F.lit(None).cast("long").alias("sequence_id"), "item").unionByName(
-        places.withColumn("item", F.col("item").cast("long"))
-    )
-    ordered = stage_in_order(both, ["size", "closes", "sequence_id", "item"], "packing_sizes")
-    step = F.when(F.col("closes") == 1, -1).otherwise(1)
-    depth = running_total(ordered.withColumnRenamed("piece", "part"), [], F.col("part"), [F.col("at")], step, "depth")
+    none = F.lit(None).cast("long")
+    both = items.select(F.col("length").alias("size"), F.lit(0).alias("closes"), none.alias("sequence_id"), none.alias("room"), "item").unionByName(shares)
+    ordered = stage_in_order(both, ["size", "closes", "sequence_id", "item"], "packing_sizes").withColumnRenamed("piece", "part")
+    depth = running_total(ordered, [], F.col("part"), [F.col("at")], 1 - 2 * F.col("closes"), "depth")
     bracket = Window.partitionBy(F.col("depth") + F.col("closes")).orderBy("at")
-    found = depth.withColumn("next", F.lead("sequence_id").over(bracket)).where("closes = 0")
-    return stage(found.select("item", F.col("size").alias("length"), F.col("next").alias("sequence_id")), "packing_round")
+    paired = depth.select(
+        "closes", "item", "size", "room",
+        F.when(F.col("closes") == 1, F.col("sequence_id")).otherwise(F.lead("sequence_id").over(bracket)).alias("sequence_id"),
+        F.when(F.lag("closes").over(bracket) == 0, F.lag("size").over(bracket)).otherwise(0).alias("taken"),
+    )
+    done = stage(paired, "packing_round")
+    rest = done.where("closes = 1").groupBy("sequence_id").agg((F.first("room") - F.sum("taken")).alias("room"))
+    return done.where("closes = 0").select("item", F.col("size").alias("length"), "sequence_id"), rest.where("room > 0")
 
 
 def _packed(items: DataFrame, limit: int) -> list[DataFrame]:
     """``item, length, sequence_id`` of all ``items(item, length)``, by round."""
     # Two of these never share a sequence, so each opens its own.
     rounds = [items.where(F.col("length") > limit // 2).withColumn("sequence_id", F.col("item"))]
-    gaps = stage(rounds[0].select("sequence_id", (limit - F.col("length")).alias("room")).where("room > 0"), "packing_gaps")
+    gaps = rounds[0].select("sequence_id", (limit - F.col("length")).alias("room")).where("room > 0")
     opened = 0
     for above, upto in ((limit // 4, limit // 2), (0, limit // 4)):
         left = items.where((F.col("length") > above) & (F.col("length") <= upto))
         while True:
-            count, total, shortest, longest = left.agg(F.count("*"), F.sum("length"), F.min("length"), F.max("length")).first()
+            none = F.lit(None).cast("long")
+            sizes = left.select("length", none.alias("room")).unionByName(gaps.select(none.alias("length"), "room"))
+            count, total, shortest, longest, room = sizes.agg(
+                F.count("length"), F.sum("length"), F.min("length"), F.max("length"), F.max("room")
+            ).first()
             if not count:
                 break
-            if (gaps.agg(F.max("room")).first()[0] or 0) < shortest:
+            if (room or 0) < shortest:
                 # As many as the items need at least, by their tokens and by their number.
                 more = max(-(-total // limit), -(-count // (limit // shortest)))
                 new = items.sparkSession.range(opened, opened + more).select((-1 - F.col("id")).alias("sequence_id"), F.lit(limit).cast("long").alias("room"))
                 gaps, opened = gaps.unionByName(new), opened + more
-            fitted = _fitted(left, gaps.where(F.col("room") >= shortest), longest)
+            fitted, gaps = _round(left, gaps, longest)
             rounds.append(fitted.where("sequence_id is not null"))
             left = fitted.where("sequence_id is null").select("item", "length")
-            taken = rounds[-1].groupBy("sequence_id").agg(F.sum("length").alias("taken"))
-            room = F.col("room") - F.coalesce("taken", F.lit(0))
-            gaps = stage(gaps.join(taken, "sequence_id", "left").select("sequence_id", room.alias("room")).where("room > 0"), "packing_gaps")
     return rounds
 
 
