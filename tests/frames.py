@@ -15,6 +15,8 @@ TABLES = (
     "pair_lines",
     "shop_products",
     "shop_prices",
+    "dated_prices",
+    "price_lines",
     "cities",
     "products",
     "watchlist",

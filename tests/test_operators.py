@@ -4,21 +4,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from troika.operators.relational import group_extremes, has_at_most, pair_extremes, top_n, top_n_per_group
+from troika.operators.relational import group_extremes, is_small, pair_extremes, top_n, top_n_per_group
 
 
-def test_size_check_follows_file_changes(spark, work_dir):
+def test_size_check_goes_by_bytes(spark, work_dir):
     path = os.path.join(work_dir, "dim")
     spark.range(3).write.parquet(path)
-    assert has_at_most(spark.read.parquet(path), 5)
-    assert has_at_most(spark.read.parquet(path), 5)
-    spark.range(10).write.mode("overwrite").parquet(path)
-    assert not has_at_most(spark.read.parquet(path), 5)
-
-
-def test_size_check_on_memory_rows(spark):
-    assert has_at_most(spark.createDataFrame([(1,), (2,)], "x int"), 2)
-    assert not has_at_most(spark.createDataFrame([(1,), (2,), (3,)], "x int"), 2)
+    assert is_small(spark.read.parquet(path))
+    assert not is_small(spark.read.parquet(path), 10)
+    spark.range(20_000).write.mode("overwrite").parquet(path)
+    assert not is_small(spark.read.parquet(path), 10_000)
 
 
 def test_group_extremes_keeps_ties_and_ignores_nulls(spark):

@@ -59,8 +59,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         tables["_results"] = [
             _rows(prices.price_stat(tables["prices"], tables["watchlist"])),
             _rows(reports.city_demographics(reports.keyed_demographics(tables), tables["cities"])),
-            _rows(reports.product_stat(reports.extreme_cities(reports.keyed_demographics(tables)), tables["prices"],
-                                       tables["watchlist"], tables["products"], tables["cities"])),
+            _rows(reports.product_stat_from_tables(tables)),
             _rows(demographics.youngest_users_per_city(tables["demography"])),
             _rows(text.top_words_per_book(tables["book_lines"])),
         ]

@@ -13,7 +13,7 @@ def _tables(spark):
         [(1, "Хлеб, ржаной"), (7, " tea\t"), (9, "salt"), (3, None)], "product_id long, description string"
     )
     prices = spark.createDataFrame(
-        [(1, 20.0), (1, 15.43), (7, 111.79), (7, 120.0), (10, 5.0), (3, None), (1, 15.43)],
+        [(1, 20.0), (1, 18.25), (7, 64.5), (7, 71.0), (12, 4.0), (3, None), (1, 18.25)],
         "product_id long, price double",
     )
     return products, prices
@@ -28,7 +28,7 @@ def test_joins(spark):
     assert len(shop.price_list(products, prices).collect()) == 6  # 1 three times, 7 twice, 3 once
     assert _rows(shop.first_price_join(products, prices)) == _rows(
         spark.createDataFrame(
-            [(1, "Хлеб, ржаной", 15.43), (7, " tea\t", 111.79), (3, None, None)],
+            [(1, "Хлеб, ржаной", 18.25), (7, " tea\t", 64.5), (3, None, None)],
             "product_id long, description string, price double",
         )
     )
@@ -41,7 +41,7 @@ def test_joins(spark):
 def test_tagged_union_drops_malformed(spark):
     products, prices = _tables(spark)
     got = _rows(shop.tagged_union(products, prices))
-    assert ("7", "name", "tea") in got and ("1", "price", "15.43") in got and ("10", "price", "5.00") in got
+    assert ("7", "name", "tea") in got and ("1", "price", "18.25") in got and ("12", "price", "4.00") in got
     assert not any(r[0] == "3" for r in got)
     assert len(got) == 3 + 6
 
@@ -50,7 +50,7 @@ def test_summary_and_normalised(spark):
     products, prices = _tables(spark)
     summary = {r.product_id: r for r in shop.price_summary(products, prices).collect()}
     assert set(summary) == {1, 7, 3}
-    assert summary[1].price_cnt == 3 and summary[1].min_price == 15.43 and summary[3].price_cnt == 0
+    assert summary[1].price_cnt == 3 and summary[1].min_price == 18.25 and summary[3].price_cnt == 0
     norm = {r.description_upper for r in shop.normalised(products, prices).collect()}
     assert "ХЛЕБ, РЖАНОЙ" in norm
 

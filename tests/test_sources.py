@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from troika.operators.relational import first_match_join, union_tagged
 from troika.plans import reports
-from troika.sources.delimited import RAW_LAYOUTS, read_raw_inputs, split_key_value, split_records
+from troika.sources.delimited import (
+    NULL_MARKER,
+    PRICE_LAYOUT,
+    RAW_LAYOUTS,
+    malformed_records,
+    price_records,
+    read_delimited,
+    read_raw_inputs,
+    split_key_value,
+    split_records,
+    write_delimited,
+)
 from troika.sources.files import write_lines, write_report
 
 
@@ -19,18 +30,9 @@ def test_raw_delimited_inputs_round_trip(spark, data_root, work_dir):
     tables = f"{data_root}/odd"
     paths = {}
     for name, (sep, _) in RAW_LAYOUTS.items():
-        df = spark.read.parquet(f"{tables}/{name}.parquet")
-        path = os.path.join(work_dir, "raw", name)
-        (
-            df.write.option("sep", sep)
-            .option("header", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "\\N")
-            .csv(path)
-        )
-        paths[name] = path
-    raw = read_raw_inputs(spark, paths, null_value="\\N")
+        paths[name] = os.path.join(work_dir, "raw", name)
+        write_delimited(spark.read.parquet(f"{tables}/{name}.parquet"), paths[name], sep)
+    raw = read_raw_inputs(spark, paths, NULL_MARKER)
     for name in RAW_LAYOUTS:
         assert _rows(raw[name]) == _rows(spark.read.parquet(f"{tables}/{name}.parquet")), name
     staged = reports.ingest(raw, os.path.join(work_dir, "stage"))
@@ -38,6 +40,28 @@ def test_raw_delimited_inputs_round_trip(spark, data_root, work_dir):
     assert _rows(spark.read.parquet(staged["prices"])) == _rows(direct)
 
 
+def test_names_survive_delimited_files(spark, work_dir):
+    # Made-up names that hold all that means something in such a file.
+    names = [' "Rye"; bread ', "a\nb\r\nc", '"', '""', ";", "", " ", "back\\slash\\", "#1", "\t", None, "\\n", "don't", "x\r"]
+    df = spark.createDataFrame(list(enumerate(names)), "product_id int, product string").select("product", "product_id")
+    for sep in (";", "\t"):
+        path = os.path.join(work_dir, f"names{ord(sep)}")
+        write_delimited(df, path, sep)
+        assert _rows(read_delimited(spark, path, sep, df.schema, NULL_MARKER, multi_line=True)) == _rows(df)
+
+
+def test_price_lines_with_three_fields_count(spark):
+    # Made-up lines of a raw price file.
+    good = [" 3 ;\t4; 7,50\r", "city_id;product_id;price", "+5;-6;", "99999999999;1.0;x", ";;"]
+    bad = ["", "1;2", "1;2;3;4", "1\t2\t3", " \r"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "value string")
+    assert _rows(price_records(lines)) == sorted(
+        [(3, 4, "7,50"), (None, None, "price"), (5, -6, ""), (None, None, "x"), (None, None, "")],
+        key=lambda r: tuple((v is None, str(v)) for v in r),
+    )
+    assert sorted(r["value"] for r in malformed_records(lines, *PRICE_LAYOUT).collect()) == sorted(bad)
+
+
 def test_malformed_fields_become_null(spark, work_dir):
     path = os.path.join(work_dir, "prices.csv")
     with open(path, "w", encoding="utf-8") as fh:
@@ -64,10 +88,10 @@ def test_split_key_value_keeps_later_separators(spark):
 
 
 def test_first_match_join_uses_explicit_order(spark):
-    products = spark.createDataFrame([(1, "bread"), (7, "tea"), (9, "salt")], "product_id int, name string")
-    prices = spark.createDataFrame([(1, 20.0), (1, 15.43), (7, 111.79), (7, 120.0), (10, 5.0)], "product_id int, price double")
+    products = spark.createDataFrame([(2, "rope"), (5, "lamp"), (6, "nail")], "product_id int, name string")
+    prices = spark.createDataFrame([(2, 8.5), (2, 3.25), (5, 41.0), (5, 64.0), (8, 1.0)], "product_id int, price double")
     got = _rows(first_match_join(products, prices, "product_id", [F.col("name")], [F.col("price")]))
-    assert got == [(1, "bread", 15.43), (7, "tea", 111.79)]
+    assert got == [(2, "rope", 3.25), (5, "lamp", 41.0)]
 
 
 def test_union_tagged_keeps_repeats(spark):

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troika.plans import catalog, demographics, prices, quality, reports, shop, text
+from troika.plans import catalog, demographics, price_series, prices, quality, regional, reports, shop, text
 from troika.streaming import jobs as streaming
 from troika.streaming.core import exact_glob
 from troika.session import join_path, materialize, new_work_dir
@@ -541,3 +541,81 @@ def trigram_share_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per book: trigram occurrences and the share belonging to the corpus-frequent trigrams."""
     (lines,) = _t(spark, tables_dir, "book_lines")
     return text.trigram_share_by_book(lines)
+
+
+# ---- price levels of cities -------------------------------------------------
+
+
+def city_basket_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of the whole watchlist basket in each price-side city relative to the mean over cities."""
+    p, w, c = _t(spark, tables_dir, "prices", "watchlist", "cities")
+    return regional.city_basket_index(p, w, c)
+
+
+def city_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-side cities in five segments alike in price level and in the age and gender of their users."""
+    p, w, c, m, d = _t(spark, tables_dir, "prices", "watchlist", "cities", "city_map", "demography")
+    return regional.city_segments(p, w, c, m, d)
+
+
+def missing_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated prices of watchlisted products in the cities that don't report them."""
+    p, w = _t(spark, tables_dir, "prices", "watchlist")
+    return regional.missing_city_prices(p, w)
+
+
+def price_demographics_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each watchlisted product's price goes with the age and gender of the cities' users."""
+    p, w, m, d = _t(spark, tables_dir, "prices", "watchlist", "city_map", "demography")
+    return regional.price_demographics_correlation(p, w, m, d)
+
+
+# ---- dated prices -----------------------------------------------------------
+
+
+def latest_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest price of each product in each city, kept by a stream over dated observations."""
+    return streaming.latest_prices(spark, _source(tables_dir, "dated_prices"), out_dir or new_work_dir(spark, "latest_prices"))
+
+
+def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chained monthly price index of the watchlisted products."""
+    d, w = _t(spark, tables_dir, "dated_prices", "watchlist")
+    return price_series.monthly_price_index(d, w)
+
+
+def price_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every price with its period of validity, written as a table; returns its rows."""
+    (d,) = _t(spark, tables_dir, "dated_prices")
+    out = out_dir or new_work_dir(spark, "price_history")
+    write_stage(price_series.price_history(d), out)
+    return read_stage(spark, out)
+
+
+# ---- user profiles and books ------------------------------------------------
+
+
+def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest profile of every user."""
+    (d,) = _t(spark, tables_dir, "demography")
+    return demographics.current_user_profiles(d)
+
+
+def publishable_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User counts by city, age and gender with no group of fewer than ten."""
+    (d,) = _t(spark, tables_dir, "demography")
+    return demographics.publishable_user_counts(d)
+
+
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the others."""
+    (lines,) = _t(spark, tables_dir, "book_lines")
+    return text.book_keywords(lines)
+
+
+def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where every word stands, by book and line, written as a table; returns its rows."""
+    (lines,) = _t(spark, tables_dir, "book_lines")
+    out = out_dir or new_work_dir(spark, "word_index")
+    write_stage(text.word_index(lines), out)
+    return read_stage(spark, out)

@@ -1,11 +1,11 @@
 """Reusable table operators built from DataFrame joins, aggregates and windows."""
 
 from troika.operators.relational import (
-    DEFAULT_BROADCAST_ROWS,
-    broadcast_if_small,
+    MAX_BROADCAST_BYTES,
+    extreme_items,
     first_match_join,
     group_extremes,
-    has_at_most,
+    is_small,
     pair_extremes,
     restrict_to,
     top_n,
@@ -14,11 +14,11 @@ from troika.operators.relational import (
 )
 
 __all__ = [
-    "DEFAULT_BROADCAST_ROWS",
-    "broadcast_if_small",
+    "MAX_BROADCAST_BYTES",
+    "extreme_items",
     "first_match_join",
     "group_extremes",
-    "has_at_most",
+    "is_small",
     "pair_extremes",
     "restrict_to",
     "top_n",

@@ -1,8 +1,8 @@
 """Relational building blocks shared by the jobs.
 
-Broadcasts are never assumed: a side is broadcast only after a cheap bounded
-count proves it small (``has_at_most``); otherwise Spark plans a shuffle join
-and AQE may still switch strategies at run time. Derived tables whose keys
+Broadcasts are never assumed: a side is broadcast only where its size is bounded
+(``is_small``); otherwise Spark plans a shuffle join and AQE may still switch
+strategies at run time. Derived tables whose keys
 come from a checked dimension (for example per-product statistics of
 watchlisted products) inherit that dimension's bound.
 """
@@ -14,62 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest size that a join side may have to be broadcast to every task.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-# Size-check answers for plans over unchanged files: (plan hash, limit, file stamps) -> answer.
-_SIZE_CHECKS: dict[tuple, bool] = {}
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether Spark's statistics bound ``df`` by ``max_bytes``; no job runs.
 
-# Dimensions are a handful of files; beyond this many, stamping them costs more than counting.
-_MAX_STAMPED_FILES = 256
-
-# Remembered answers kept at most; the memory is cleared when full.
-_MAX_REMEMBERED = 4096
-
-
-def _file_stamps(df: DataFrame) -> tuple | None:
-    """(path, length, modification time) of every input file, or None when the plan has non-file inputs."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    if any(leaf in plan for leaf in ("LocalRelation", "LogicalRDD", "Range (", "ExternalRDD")):
-        return None
-    files = list(df.inputFiles())
-    if not files or len(files) > _MAX_STAMPED_FILES:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamps = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        stamps.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(stamps)
-
-
-def has_at_most(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
-
-    For a plan that only reads files, the answer is remembered against the
-    plan and each file's length and modification time, so repeated checks of
-    an unchanged dimension cost no Spark job, and a changed file is counted
-    again.
+    For a plan over files the bound comes from their length. Where Spark knows
+    none, as for rows from Python, the answer is no.
     """
-    stamps = _file_stamps(df)
-    key = (df.semanticHash(), max_rows, stamps) if stamps is not None else None
-    if key is not None and key in _SIZE_CHECKS:
-        return _SIZE_CHECKS[key]
-    answer = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        if len(_SIZE_CHECKS) >= _MAX_REMEMBERED:
-            _SIZE_CHECKS.clear()
-        _SIZE_CHECKS[key] = answer
-    return answer
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if a bounded count proves it small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
 def restrict_to(
@@ -83,7 +38,7 @@ def restrict_to(
     Repeated keys never multiply fact rows and NULL keys never match. The key
     side is broadcast when it is known or checked to be small.
     """
-    small = has_at_most(keys) if keys_small is None else keys_small
+    small = is_small(keys) if keys_small is None else keys_small
     side = F.broadcast(keys) if small else keys
     return facts.join(side, on, "left_semi")
 
@@ -102,19 +57,20 @@ def group_extremes(
     partial aggregate, so the window that finds each group's extremes sees at
     most one row per distinct item, however many rows a hot group holds.
     """
-    per_item = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group, item)
-        .agg(F.min(value).alias("_item_min"), F.max(value).alias("_item_max"))
-    )
+    per_item = df.where(F.col(value).isNotNull()).groupBy(group, item).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    return extreme_items(per_item, group, item, "_low", "_high")
+
+
+def extreme_items(per_item: DataFrame, group: str, item: str, low: str, high: str) -> DataFrame:
+    """``group_extremes`` of rows that are reduced already: one per group and item, with its ``low`` and ``high``."""
     w = Window.partitionBy(group)
     ranked = per_item.select(
         group,
         item,
-        "_item_min",
-        "_item_max",
-        F.min("_item_min").over(w).alias("min_value"),
-        F.max("_item_max").over(w).alias("max_value"),
+        F.col(low).alias("_item_min"),
+        F.col(high).alias("_item_max"),
+        F.min(low).over(w).alias("min_value"),
+        F.max(high).over(w).alias("max_value"),
     )
     return ranked.where(
         (F.col("_item_min") == F.col("min_value")) | (F.col("_item_max") == F.col("max_value"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from troika.functions.dates import DEFAULT_AS_OF, age_years, birth_month, birth_month_wrap32, utc_year_month
 from troika.functions.numeric import mean_half_away, ratio_half_away
-from troika.operators.relational import has_at_most, top_n, top_n_per_group
+from troika.operators.relational import is_small, top_n, top_n_per_group
+from troika.session import materialize
 
 # Gender codes as the data dictionary defines them.
 MALE = 1
@@ -85,7 +86,7 @@ def users_by_country(demography: DataFrame, countries: DataFrame) -> DataFrame:
     """Rows per listed country, named from the country list; unlisted and NULL ids vanish."""
     counts = demography.groupBy("country_id").agg(F.count(F.lit(1)).alias("user_cnt"))
     names = countries.select(F.col("id").alias("country_id"), F.col("name").alias("country_name"))
-    names = F.broadcast(names) if has_at_most(names) else names
+    names = F.broadcast(names) if is_small(names) else names
     return counts.join(names, "country_id").select("country_id", "country_name", "user_cnt")
 
 
@@ -93,7 +94,7 @@ def _map_pairs(city_map: DataFrame) -> tuple[DataFrame, bool]:
     pairs = city_map.select("ok_city_id", "rs_city_id").where(
         F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull()
     ).distinct()
-    small = has_at_most(pairs)
+    small = is_small(pairs)
     return (F.broadcast(pairs) if small else pairs), small
 
 
@@ -158,7 +159,7 @@ def pair_demographics(
     only, so an expensive pair selection is planned and run once. A user
     city mapped to two price-side cities gives two rows with the same tallies.
     """
-    small = has_at_most(pairs) if pairs_small is None else pairs_small
+    small = is_small(pairs) if pairs_small is None else pairs_small
     stats = city_user_stats(demography, as_of, male, female)
     side = F.broadcast(pairs) if small else pairs
     joined = side.join(stats, side["ok_city_id"] == stats["city_id"])
@@ -168,7 +169,7 @@ def pair_demographics(
 def name_cities(keyed: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
     """Adds ``city_name`` from the cities list by ``rs_city_id``."""
     names = cities.select(F.col("city_id").alias("rs_city_id"), F.col("city").alias("city_name")).distinct()
-    names = F.broadcast(names) if has_at_most(names) else names
+    names = F.broadcast(names) if is_small(names) else names
     return keyed.join(names, "rs_city_id", how)
 
 
@@ -306,3 +307,35 @@ def age_bands_by_city(demography: DataFrame, band: int = 5, as_of: str = DEFAULT
         .groupBy("city_id", lower.alias("age_band"))
         .agg(F.count(F.lit(1)).alias("users"))
     )
+
+
+def current_user_profiles(demography: DataFrame) -> DataFrame:
+    """Each user's latest profile, whole; of several with one date the greatest in the order of the columns.
+
+    The latest row is a running maximum, so a user's rows are never gathered.
+    """
+    order = ["create_date", "birth_days", "gender", "country_id", "city_id", "login_region"]
+    latest = demography.groupBy("user_id").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select("user_id", "latest.*")
+
+
+def publishable_user_counts(demography: DataFrame, smallest: int = 10, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """User counts by city, age band and gender, in groups of at least ``smallest`` users.
+
+    Users of smaller groups are counted again without their gender, those still
+    in small groups without their age, and the rest all together. ``level`` 1 to
+    4 tells how coarse a group is; a last group that is too small is left out.
+    """
+    band = (F.floor(age_years("birth_days", as_of) / 10) * 10).cast("int")
+    users = current_user_profiles(demography).select("city_id", band.alias("age_band"), "gender")
+    keys = ["city_id", "age_band", "gender"]
+    left = materialize(users.groupBy(*keys).agg(F.count("*").alias("users")))
+    found = None
+    for level in range(1, 5):
+        part = left.where(F.col("users") >= smallest).select(F.lit(level).alias("level"), *keys, "users")
+        found = part if found is None else found.unionByName(part)
+        kept = keys[: 3 - level] if level < 4 else []
+        blank = [F.lit(None).cast("int").alias(k) for k in keys if k not in kept]
+        small = left.where(F.col("users") < smallest)
+        left = small.groupBy(*kept).agg(F.sum("users").alias("users")).where("users > 0").select(*kept, *blank, "users").select(*keys, "users")
+    return found

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from troika.functions.numeric import mean_cents_to_decimal
 from troika.functions.prices import parse_price, price_is_missing
-from troika.operators.relational import group_extremes, has_at_most, pair_extremes, restrict_to, top_n
+from troika.operators.relational import extreme_items, group_extremes, is_small, pair_extremes, restrict_to, top_n
 
 
 def priced(prices: DataFrame) -> DataFrame:
@@ -60,21 +60,52 @@ def price_stat(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     return product_price_stats(watchlisted(prices, watchlist))
 
 
-def above_average_city_counts(
-    prices: DataFrame, watchlist: DataFrame, means: DataFrame | None = None
-) -> DataFrame:
+def city_product_stats(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """``city_id, product_id, min_price, max_price, total, valued`` of the watchlisted prices.
+
+    One row per city and product, NULL cities included, from one pass over the
+    prices. The reports need nothing else of them.
+    """
+    return watchlisted(prices, watchlist).groupBy("city_id", "product_id").agg(
+        F.min("value").alias("min_price"),
+        F.max("value").alias("max_price"),
+        F.sum("value").alias("total"),
+        F.count("value").alias("valued"),
+    )
+
+
+def price_stat_of(stats: DataFrame) -> DataFrame:
+    """Report price_stat from ``city_product_stats``."""
+    agg = stats.groupBy("product_id").agg(
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("total").alias("_total"),
+        F.sum("valued").alias("_n"),
+    )
+    return agg.select("product_id", "min_price", "max_price", _mean_price().alias("price_avg"))
+
+
+def cities_above_average(stats: DataFrame, city_map: DataFrame) -> DataFrame:
+    """``ok_city_id, rs_city_id`` of the cities with a price above its product's mean, from ``city_product_stats``.
+
+    A city has such a price if its highest one for the product is above the mean.
+    """
+    means = price_stat_of(stats).select("product_id", "price_avg")
+    above = stats.where("city_id is not null").join(means, "product_id").where("max_price > price_avg")
+    pairs = city_map.select("ok_city_id", "rs_city_id").distinct()
+    return pairs.join(above.select(F.col("city_id").alias("rs_city_id")), "rs_city_id", "left_semi").select("ok_city_id", "rs_city_id")
+
+
+def above_average_city_counts(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """``city_id, product_cnt``: price rows above their product's rounded mean, per price-side city.
 
     The per-product means are bounded by the watchlist (checked small), so
     they are broadcast back to the price rows instead of shuffling the rows
-    by product. ``means`` (``product_id, price_avg``, such as a stored
-    price_stat) saves the pass over the prices that would compute them.
+    by product.
     """
-    small = has_at_most(watchlist.select("product_id"))
+    small = is_small(watchlist.select("product_id"))
     values = watchlisted(prices, watchlist, small=small)
-    if means is None:
-        means = product_price_stats(values)
-    means = means.select("product_id", "price_avg")
+    means = product_price_stats(values).select("product_id", "price_avg")
     means = F.broadcast(means) if small else means
     above = (
         values.where(F.col("city_id").isNotNull() & F.col("value").isNotNull())
@@ -84,17 +115,15 @@ def above_average_city_counts(
     return above.groupBy("city_id").agg(F.count(F.lit(1)).alias("product_cnt"))
 
 
-def above_average_cities(
-    prices: DataFrame, watchlist: DataFrame, city_map: DataFrame, means: DataFrame | None = None
-) -> DataFrame:
+def above_average_cities(prices: DataFrame, watchlist: DataFrame, city_map: DataFrame) -> DataFrame:
     """User-side cities whose mapped price-side city has a watchlisted price above its product's mean.
 
     One row per distinct city_map pair (ok_city_id, rs_city_id) whose rs city
     has at least one such price row, with the number of those rows.
     """
     pairs = city_map.select("ok_city_id", "rs_city_id").distinct()
-    pairs = F.broadcast(pairs) if has_at_most(pairs) else pairs
-    counts = above_average_city_counts(prices, watchlist, means)
+    pairs = F.broadcast(pairs) if is_small(pairs) else pairs
+    counts = above_average_city_counts(prices, watchlist)
     return pairs.join(counts, pairs["rs_city_id"] == counts["city_id"]).select(
         "ok_city_id", "rs_city_id", "product_cnt"
     )
@@ -139,28 +168,15 @@ def city_price_range(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def city_extreme_products(
-    prices: DataFrame,
-    watchlist: DataFrame,
-    cities: DataFrame | None = None,
-    cities_small: bool | None = None,
-) -> DataFrame:
-    """Per price-side city, its cheapest and dearest watchlisted products (ids), ties kept.
-
-    When ``cities`` (a frame with ``city_id``) is given, only those cities are
-    considered; the restriction is applied to the price rows first, as a
-    broadcast semi-join when ``cities_small`` (or a bounded count) says so.
-    """
-    if cities is not None:
-        # Cheap integer key filter first, so only the kept rows are parsed.
-        prices = restrict_to(prices, cities.select("city_id"), "city_id", keys_small=cities_small)
-    values = _city_watch_values(prices, watchlist)
-    return group_extremes(values, "city_id", "product_id", "value")
+def city_extreme_products(stats: DataFrame) -> DataFrame:
+    """Per price-side city, its cheapest and dearest watchlisted products (ids), ties kept, from ``city_product_stats``."""
+    priced_here = stats.where("city_id is not null and valued > 0")
+    return extreme_items(priced_here, "city_id", "product_id", "min_price", "max_price")
 
 
 def city_price_extremes_all(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every (cheapest, dearest) watchlisted product pair of each city, with the price gap."""
-    ext = city_extreme_products(prices, watchlist)
+    ext = city_extreme_products(city_product_stats(prices, watchlist))
     pairs = pair_extremes(ext, "city_id", "product_id", "cheapest_product_id", "most_expensive_product_id")
     return pairs.select(
         "city_id",
@@ -184,7 +200,7 @@ def city_price_gap_top10(prices: DataFrame, watchlist: DataFrame, cities: DataFr
 
 def above_mean_rows_per_product(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per watchlisted product with a mean, how many of its rows lie strictly above the rounded mean."""
-    small = has_at_most(watchlist.select("product_id"))
+    small = is_small(watchlist.select("product_id"))
     values = watchlisted(prices, watchlist, small=small)
     means = product_price_stats(values).where(F.col("price_avg").isNotNull()).select("product_id", "price_avg")
     means = F.broadcast(means) if small else means
@@ -218,7 +234,7 @@ def prices_by_city_name(prices: DataFrame, watchlist: DataFrame, cities: DataFra
         F.count(F.lit(1)).alias("price_rows"), F.sum("value").alias("_total"), F.count("value").alias("_n")
     )
     names = cities.select("city_id", F.col("city").alias("city_name")).distinct()
-    names = F.broadcast(names) if has_at_most(names) else names
+    names = F.broadcast(names) if is_small(names) else names
     return per_city.join(names, "city_id").select(
         "city_id", "city_name", "price_rows", _mean_price().alias("price_avg")
     )
@@ -227,7 +243,7 @@ def prices_by_city_name(prices: DataFrame, watchlist: DataFrame, cities: DataFra
 def watchlist_price_coverage(watchlist: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """For each watchlisted product: named or not, readable price rows and distinct cities pricing it."""
     ids = watchlist.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    small = has_at_most(ids)
+    small = is_small(ids)
     values = priced(restrict_to(prices, ids, "product_id", keys_small=small)).where(F.col("value").isNotNull())
     # (product, city) first: a partial aggregate that also makes the distinct count cheap.
     per_city = values.groupBy("product_id", "city_id").agg(F.count(F.lit(1)).alias("_rows"))
@@ -309,7 +325,7 @@ def city_price_level(prices: DataFrame, watchlist: DataFrame, places: int = 4) -
     aggregates are joined: one row per (city, product) meets one row per
     product, broadcast because products are bounded by the watchlist.
     """
-    small = has_at_most(watchlist.select("product_id"))
+    small = is_small(watchlist.select("product_id"))
     values = watchlisted(prices, watchlist, small=small).where(
         F.col("city_id").isNotNull() & F.col("value").isNotNull()
     )

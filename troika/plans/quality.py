@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from troika.functions.dates import day_number
 from troika.functions.prices import parse_price
-from troika.operators.relational import has_at_most
+from troika.operators.relational import is_small
 from troika.plans.demographics import DEMOGRAPHY_COLUMNS
 
 # Plausible birth days: from 1900-01-01 (day -25567) up to, not including, the as-of date.
@@ -23,8 +23,8 @@ def _flagged_demography(demography: DataFrame, city_map: DataFrame, countries: D
     ok_ids = city_map.select(F.col("ok_city_id").alias("city_id")).where(F.col("city_id").isNotNull()).distinct()
     ok_ids = ok_ids.withColumn("_mapped", F.lit(True))
     country_ids = countries.select(F.col("id").alias("country_id")).distinct().withColumn("_listed", F.lit(True))
-    ok_side = F.broadcast(ok_ids) if has_at_most(ok_ids) else ok_ids
-    country_side = F.broadcast(country_ids) if has_at_most(country_ids) else country_ids
+    ok_side = F.broadcast(ok_ids) if is_small(ok_ids) else ok_ids
+    country_side = F.broadcast(country_ids) if is_small(country_ids) else country_ids
     rows = demography.select(*DEMOGRAPHY_COLUMNS).join(ok_side, "city_id", "left").join(country_side, "country_id", "left")
     last = day_number(as_of)
     bd = F.col("birth_days")
@@ -85,7 +85,7 @@ def city_map_conflicts(city_map: DataFrame, cities: DataFrame) -> DataFrame:
         F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull()
     ).distinct()
     listed = cities.select(F.col("city_id").alias("rs_city_id")).distinct().withColumn("_listed", F.lit(True))
-    listed = F.broadcast(listed) if has_at_most(listed) else listed
+    listed = F.broadcast(listed) if is_small(listed) else listed
     per_ok = (
         pairs.join(listed, "rs_city_id", "left")
         .groupBy("ok_city_id")
@@ -117,7 +117,7 @@ def price_outliers(prices: DataFrame, watchlist: DataFrame, whisker: float = 1.5
     its parsed value and the two fences.
     """
     ids = watchlist.select("product_id")
-    small = has_at_most(ids)
+    small = is_small(ids)
     # The integer key filter runs first, so only watchlisted rows are parsed.
     rows = prices.select("city_id", "product_id", "price").join(F.broadcast(ids) if small else ids, "product_id", "left_semi")
     rows = rows.select("city_id", "product_id", "price", parse_price("price").alias("value")).where(

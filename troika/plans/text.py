@@ -15,6 +15,7 @@ from troika.functions.text import letter_trigrams as trigram_array
 from troika.functions.text import words
 from troika.operators.relational import top_n, top_n_per_group
 from troika.operators.sketches import frequent_items
+from troika.session import materialize
 from troika.sources.delimited import integer_field, split_key_value
 
 
@@ -155,3 +156,31 @@ def trigram_share_by_book(lines: DataFrame, more_than: int = 300, text: str = "v
         F.coalesce("frequent_trigrams", F.lit(0)).cast("long").alias("frequent_trigrams"),
         F.when(F.col("trigrams") > 0, F.round(F.col("frequent_trigrams") / F.col("trigrams"), 4)).alias("frequent_share"),
     )
+
+
+# A word in more books than this has its number of books sent to every task, instead of its counts to one.
+COMMON_WORD_BOOKS = 100_000
+
+
+def book_keywords(lines: DataFrame, n: int = 10, common: int = COMMON_WORD_BOOKS, text: str = "value", book: str = "book") -> DataFrame:
+    """The ``n`` words that set each book apart: their count times ln(all books / books with the word).
+
+    Words of every book weigh nothing and never appear. There are few words in
+    more than ``common`` books, so these are looked up in a broadcast table; a
+    word's counts are never gathered in one task.
+    """
+    counts = materialize(word_count_per_book(lines, text, book))
+    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("books")))
+    everywhere = spread.where(F.col("books") > common)
+    known = counts.join(F.broadcast(everywhere), "word", "left")
+    rare = known.where("books is null").drop("books").join(spread.where(F.col("books") <= common), "word")
+    books = counts.agg(F.count_distinct(book)).scalar()
+    weight = F.round(F.col("cnt") * F.log(books / F.col("books")), 6)
+    weighed = known.where("books is not null").unionByName(rare).withColumn("weight", weight).where("weight > 0")
+    return top_n_per_group(weighed, [book], [F.desc("weight"), F.asc("word")], n).select(book, "rank", "word", "cnt", "books", "weight")
+
+
+def word_index(lines: DataFrame, text: str = "value", book: str = "book") -> DataFrame:
+    """For every word and book with it, the numbers of the lines where it stands, ascending and each once."""
+    words_of = word_tokens(lines, text, (book, "line_no"))
+    return words_of.groupBy("word", book).agg(F.array_sort(F.collect_set("line_no")).alias("lines"))

@@ -75,9 +75,9 @@ def write_report(
     )
 
 
-def write_lines(lines: Column, df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_lines(lines: Column | str, df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write one unquoted, headerless text line per row, overwriting ``path``."""
-    out = df.select(lines.alias("value"))
+    out = df.select((F.col(lines) if isinstance(lines, str) else lines).alias("value"))
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
@@ -87,8 +87,3 @@ def fixed_decimals(c: Column | str, places: int = 2) -> Column:
     """A decimal or double as text with exactly ``places`` decimals and a point; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return col.try_cast(f"decimal(38,{places})").cast("string")
-
-
-def report_path(out_dir: str, name: str) -> str:
-    """Folder of one written dataset under an output folder."""
-    return join_path(out_dir, name)

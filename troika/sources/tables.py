@@ -14,6 +14,8 @@ TABLE_NAMES = (
     "pair_lines",
     "shop_products",
     "shop_prices",
+    "dated_prices",
+    "price_lines",
     "cities",
     "products",
     "watchlist",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,10 @@ def stream_table(
     return reader.parquet(path)
 
 
-def _upsert_writer(out_dir: str):
+def _upsert_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         # Overwriting the batch's own folder makes a replayed batch idempotent.
         batch.write.mode("overwrite").parquet(join_path(out_dir, f"{BATCH_COL}={batch_id}"))
 
@@ -51,16 +53,17 @@ def run_to_completion(
     checkpoint_dir: str,
     output_mode: str = "update",
     sink: str = "upsert",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint_dir``.
 
     ``sink="upsert"`` writes each micro-batch's changed rows to its own
-    batch folder (for running aggregates); ``sink="append"`` appends rows to
+    batch folder (for running aggregates), after ``prepare`` if given; ``sink="append"`` appends rows to
     a Parquet file sink whose commit log keeps output exactly-once.
     """
     writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     if sink == "upsert":
-        query = writer.outputMode(output_mode).foreachBatch(_upsert_writer(out_dir)).start()
+        query = writer.outputMode(output_mode).foreachBatch(_upsert_writer(out_dir, prepare)).start()
     else:
         query = writer.outputMode("append").format("parquet").option("path", out_dir).start()
     query.awaitTermination()
@@ -98,9 +101,14 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def _newest(
-    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], last: int | None = None
+    spark: SparkSession,
+    out_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    last: int | None = None,
+    order: Sequence[str] = (BATCH_COL,),
 ) -> DataFrame:
-    """Newest row per key among the latest snapshot and the batches after it (up to ``last``)."""
+    """Newest row per key, by ``order``, among the latest snapshot and the batches after it (up to ``last``)."""
     upto = latest_snapshot(spark, out_dir)
     written = spark.read.parquet(out_dir)
     if last is not None:
@@ -111,23 +119,33 @@ def _newest(
         written = written.where(F.col(BATCH_COL) > upto).unionByName(
             snap.withColumn(BATCH_COL, F.lit(upto).cast(batch_type))
         )
-    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest_rows(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = (BATCH_COL,)
+) -> DataFrame:
     """The newest value row per key across all written micro-batches.
 
+    Newest is the row of the last batch, or the greatest by ``order``, which
+    makes the result independent of the order of arrival.
+
     With a snapshot covering batches up to s, only the snapshot and the
     batch folders after s are read (partition pruning skips the older
     folders). ``max_by`` is an aggregate with a partial (map-side) step, so
     a key updated in many batches never gathers its history in one task.
     """
-    return _newest(spark, out_dir, keys, values)
+    return _newest(spark, out_dir, keys, values, order=order)
 
 
 def compact(
-    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], every: int = 50
+    spark: SparkSession,
+    out_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    every: int = 50,
+    order: Sequence[str] = (BATCH_COL,),
 ) -> int | None:
     """Fold the batches written since the last snapshot into a new snapshot.
 
@@ -143,6 +161,6 @@ def compact(
     if len(newer) < max(1, every):
         return None
     last = newer[-1]
-    rows = _newest(spark, out_dir, keys, values, last)
+    rows = _newest(spark, out_dir, keys, values, last, order)
     rows.write.mode("overwrite").parquet(join_path(out_dir, SNAPSHOT_DIR, f"{SNAPSHOT_PREFIX}{last}"))
     return last

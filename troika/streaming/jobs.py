@@ -15,10 +15,11 @@ from troika.functions.dates import utc_year_month
 from troika.functions.numeric import mean_cents_to_decimal
 from troika.functions.prices import parse_price
 from troika.functions.text import letter_trigrams, words
-from troika.operators.relational import has_at_most
+from troika.operators.relational import is_small
+from troika.plans.price_series import latest_first, readable
 from troika.functions.dates import birth_month
 from troika.session import join_path
-from troika.streaming.core import compact, latest_rows, run_to_completion, stream_table
+from troika.streaming.core import compact, latest_rows, run_to_completion, stream_table, written_batches
 
 # Micro-batches of updates to collect before folding them into a snapshot.
 COMPACT_EVERY = 50
@@ -35,6 +36,9 @@ DEMOGRAPHY_SCHEMA = (
 LINES_SCHEMA = "book string, line_no int, value string"
 
 
+DATED_PRICES_SCHEMA = "obs_id bigint, city_id int, product_id int, price_day int, price string"
+
+
 def _dirs(work_dir: str) -> tuple[str, str]:
     return join_path(work_dir, "out"), join_path(work_dir, "checkpoint")
 
@@ -60,7 +64,7 @@ def birth_month_updates(demography: DataFrame) -> DataFrame:
 def price_stat_updates(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Running min, max, exact sum and count of readable prices per watchlisted product."""
     ids = watchlist.select("product_id")
-    ids = F.broadcast(ids) if has_at_most(ids) else ids
+    ids = F.broadcast(ids) if is_small(ids) else ids
     values = prices.select("product_id", parse_price("price").alias("value")).join(ids, "product_id", "left_semi")
     return values.groupBy("product_id").agg(
         F.min("value").alias("min_price"),
@@ -183,3 +187,31 @@ def streaming_registrations_windowed(
     newest = months.agg(F.max(start).alias("_newest"))
     closed = F.add_months(start, 1) < F.date_sub("_newest", lateness_days)
     return months.crossJoin(F.broadcast(newest)).select("reg_month", "cnt", F.coalesce(closed, F.lit(False)).alias("closed"))
+
+
+def latest_prices(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Keep the latest price of each product in each city while observations arrive; returns the table.
+
+    Each micro-batch is reduced to its latest row per city and product and
+    stored; the latest among all batches is the price. Latest goes by day, then
+    by observation number, so late, repeated and corrected rows fall into place
+    in whatever order they come. Nothing is kept in memory between batches.
+    """
+    out, ckpt = _dirs(work_dir)
+    keys, values = ["city_id", "product_id"], ["price_day", "obs_id", "value"]
+
+    def reduced(batch: DataFrame) -> DataFrame:
+        return readable(batch).groupBy(*keys).agg(F.max(latest_first()).alias("latest")).select(*keys, "latest.*")
+
+    arriving = stream_table(spark, source, DATED_PRICES_SCHEMA, files_per_batch)
+    run_to_completion(arriving, out, ckpt, output_mode="append", prepare=reduced)
+    if not written_batches(spark, out):
+        return spark.createDataFrame([], "city_id int, product_id int, price_day int, price decimal(18,2)")
+    compact(spark, out, keys, values, compact_every, order=values)
+    return latest_rows(spark, out, keys, values, order=values).select(*keys, "price_day", F.col("value").alias("price"))
