@@ -15,8 +15,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that the weights are fitted on at most.
+from troika.llm.staging import stage
+
+# Labelled documents, and lines of them, that the weights are fitted on at most.
 MAX_TRAINING = 3000
+MAX_LINES = 400_000
+# Successive lines that are learned from as one chain; longer documents give several.
+CHAIN = 400
+# Documents times lines that go through the passes together.
+MAX_CELLS = 500_000
 THRESHOLD = 0.3
 _SYMBOLS = b"!#$%&*+<=>@[\\]^_`{|}~"
 _OWN = 11
@@ -25,7 +32,7 @@ N_FEATURES = 3 * _OWN + 1
 
 
 def _byte_classes() -> np.ndarray:
-    table = np.zeros((5, 256), np.int32)
+    table = np.zeros((5, 256), np.uint8)
     table[0, ord("A") : ord("Z") + 1] = 1
     table[1, ord("a") : ord("z") + 1] = 1
     table[2, ord("0") : ord("9") + 1] = 1
@@ -37,14 +44,14 @@ def _byte_classes() -> np.ndarray:
 _CLASSES = _byte_classes()
 
 
-def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features and lengths of the lines of ``text``; a null or empty text is one empty line."""
+def own_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's own features, and the lengths of the lines of ``text``; a null or empty text is one empty line."""
     lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     data = np.frombuffer(b"\n".join(lines) + b"\n", np.uint8)
     starts = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
     length = np.maximum(sizes, 1)
-    upper, lower, digit, symbol, space = (np.add.reduceat(c[data], starts) for c in _CLASSES)
+    upper, lower, digit, symbol, space = (np.add.reduceat(c[data], starts, dtype=np.int64) for c in _CLASSES)
     seen: set[bytes] = set()
     repeats = np.zeros(len(lines))
     variety = np.ones(len(lines))
@@ -72,9 +79,22 @@ def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         ],
         axis=1,
     )
+    return own, sizes
+
+
+def line_features(text: str | None) -> np.ndarray:
+    """All features of the lines of ``text``: their own, those of the lines before and after, and a constant."""
+    own, _ = own_features(text)
     edge = np.zeros((1, _OWN))
-    one = np.ones((len(lines), 1))
-    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), one]), sizes
+    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), np.ones((len(own), 1))])
+
+
+def gains(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What label good adds to each line: its features, as ``line_features`` has them, times their weights."""
+    out = own @ weights[:_OWN] + weights[3 * _OWN]
+    out[1:] += own[:-1] @ weights[_OWN : 2 * _OWN]
+    out[:-1] += own[1:] @ weights[2 * _OWN : 3 * _OWN]
+    return out
 
 
 def _passes(gain: np.ndarray, turns: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,21 +124,27 @@ def _padded(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - np.repeat(np.cumsum([0, *sizes[:-1]]), sizes)
 
 
-def good_chances(features: list[np.ndarray], weights: np.ndarray) -> list[np.ndarray]:
-    """For each document the chance of each line to be good."""
-    size = np.array([len(f) for f in features])
-    turns = weights[-4:].reshape(2, 2)
-    out: list[np.ndarray] = [np.empty(0)] * len(features)
-    # Documents of like length go together, so that a long one doesn't pad the others.
-    order = np.argsort(size, kind="stable")
-    for at in range(0, len(order), 64):
-        part = order[at : at + 64]
+def _groups(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Numbers of up to ``most`` documents of like length that take little room when padded; a long one stands alone."""
+    groups: list[list[int]] = [[]]
+    for i in np.argsort(sizes, kind="stable"):
+        if groups[-1] and (len(groups[-1]) == most or (len(groups[-1]) + 1) * sizes[i] > MAX_CELLS):
+            groups.append([])
+        groups[-1].append(int(i))
+    return [np.array(g) for g in groups if g]
+
+
+def good_chances(gained: list[np.ndarray], turns: np.ndarray) -> list[np.ndarray]:
+    """For each document the chance of each line to be good, from its lines' gains."""
+    size = np.array([len(g) for g in gained])
+    out: list[np.ndarray] = [np.empty(0)] * len(gained)
+    for part in _groups(size, 64):
         rows, cols = _padded(size[part].tolist())
         gain = np.zeros((len(part), size[part].max()))
-        gain[rows, cols] = np.vstack([features[i] for i in part]) @ weights[:-4]
+        gain[rows, cols] = np.concatenate([gained[i] for i in part])
         forward, backward = _passes(gain, turns, size[part])
-        total = forward + backward
-        chance = 1 / (1 + np.exp(np.clip(total[..., 0] - total[..., 1], -500, 500)))
+        forward += backward
+        chance = 1 / (1 + np.exp(np.clip(forward[..., 0] - forward[..., 1], -500, 500)))
         for k, i in enumerate(part):
             out[i] = chance[k, : size[i]]
     return out
@@ -128,23 +154,28 @@ def fit(features: list[np.ndarray], labels: list[int], steps: int = 200, decay:
     """Weights that make the labels likely, each line taking its document's label.
 
     Gradient ascent with momentum on the mean log-likelihood per document, the
-    long documents counting as much as the short ones. Without documents all
-    weights are zero and every line is as likely good as bad.
+    long documents counting as much as the short ones. All lines are learned
+    from; documents of more than ``CHAIN`` lines give several chains. Without
+    documents all weights are zero and every line is as likely good as bad.
     """
     weights = np.zeros(N_FEATURES + 4)
     if not features:
         return weights
-    features = [f[:400] for f in features]
-    order = np.argsort([len(f) for f in features], kind="stable")
+    # A chain's lines weigh as much as all lines of its document do.
+    chains = [
+        (f[at : at + CHAIN], label, 1 / len(f) / len(features))
+        for f, label in zip(features, labels, strict=True)
+        for at in range(0, len(f), CHAIN)
+    ]
     groups = []
-    for part in np.array_split(order, max(1, len(order) // 200)):
-        size = np.array([len(features[i]) for i in part])
-        groups.append((np.vstack([features[i] for i in part]), size, np.array([labels[i] for i in part], float)))
+    for part in _groups(np.array([len(c) for c, _, _ in chains]), 200):
+        lines, label, weight = zip(*[chains[i] for i in part], strict=True)
+        groups.append((np.vstack(lines), np.array([len(c) for c in lines]), np.array(label, float), np.array(weight)))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         slope = -decay * weights
         turns = weights[-4:].reshape(2, 2)
-        for stacked, size, label in groups:
+        for stacked, size, label, weight in groups:
             rows, cols = _padded(size.tolist())
             gain = np.zeros((len(size), size.max()))
             gain[rows, cols] = stacked @ weights[:-4]
@@ -152,16 +183,15 @@ def fit(features: list[np.ndarray], labels: list[int], steps: int = 200, decay:
             ends = forward[np.arange(len(size)), size - 1]
             whole = np.logaddexp(ends[:, 0], ends[:, 1])
             chance = np.exp(forward[..., 1] + backward[..., 1] - whole[:, None])
-            share = 1 / size[rows] / len(features)
-            slope[:-4] += ((label[rows] - chance[rows, cols]) * share) @ stacked
+            slope[:-4] += ((label[rows] - chance[rows, cols]) * weight[rows]) @ stacked
             if size.max() > 1:
                 emit = np.stack([np.zeros_like(gain), gain], axis=2)
                 pair = forward[:, :-1, :, None] + turns + (emit + backward)[:, 1:, None, :] - whole[:, None, None, None]
                 inside = (np.arange(1, size.max()) < size[:, None])[..., None, None]
-                expected = np.where(inside, np.exp(np.minimum(pair, 0)), 0).sum(axis=1) / size[:, None, None]
+                expected = np.where(inside, np.exp(np.minimum(pair, 0)), 0).sum(axis=1)
                 seen = np.zeros_like(expected)
-                seen[np.arange(len(size)), label.astype(int), label.astype(int)] = (size - 1) / size
-                slope[-4:] += (seen - expected).sum(axis=0).ravel() / len(features)
+                seen[np.arange(len(size)), label.astype(int), label.astype(int)] = size - 1
+                slope[-4:] += ((seen - expected) * weight[:, None, None]).sum(axis=0).ravel()
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         weights = weights + 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -173,30 +203,43 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> np.ndarray:
-    """Weights fitted on up to ``max_training`` labelled documents that aren't held out.
+def train(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING, max_lines: int = MAX_LINES) -> np.ndarray:
+    """Weights fitted on labelled documents that aren't held out, each with all of its lines.
 
-    The sample goes by a hash of the id. Line features are made where the texts
-    are; the driver gets these numbers and no text.
+    The sample has up to ``max_training`` documents, chosen by a hash of the id,
+    and up to ``max_lines`` lines: a document that would go beyond is passed
+    over. Line features are made where the texts are; the driver gets these
+    numbers and no text.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").where(~held_out(F.col("doc_id")))
     per_label = known.groupBy("doc_id").agg(F.max("quality").alias("_label"))
     sample = per_label.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("_label", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), "_label", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            made = [line_features(t)[0][:400].astype(np.float32).tobytes() for t in b["text"]]
-            yield pd.DataFrame({"label": b["_label"], "lines": made})
-
-    rows = texts.mapInPandas(run, "label int, lines binary").collect()
+            for key, label, text in zip(b["key"], b["_label"], b["text"], strict=True):
+                made = line_features(text).astype(np.float32)
+                yield pd.DataFrame({"key": [key], "label": [label], "size": [len(made)], "lines": [made.tobytes()]})
+
+    made = stage(texts.mapInPandas(run, "key long, label int, size long, lines binary"), "quality_training")
+    chosen, room = [], max_lines
+    for row in sorted(made.select("key", "size").distinct().collect()):
+        if row["size"] <= room:
+            chosen.append(row["key"])
+            room -= row["size"]
+    rows = made.where(F.col("key").isin(chosen)).dropDuplicates(["key"]).collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["lines"])))
     features = [np.frombuffer(r["lines"], np.float32).reshape(-1, N_FEATURES).astype(float) for r in rows]
     return fit(features, [r["label"] for r in rows])
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1; a column of that name is replaced."""
+    """``docs`` with ``score``, 0 to 1; a column of that name is replaced.
+
+    Repeated rows get equal scores, and no rows give none. A text is scored
+    whole; a million lines take about a minute and less than 1 GB.
+    """
     kept = [c for c in docs.columns if c != "score"]
 
     @F.pandas_udf("double")
@@ -204,9 +247,13 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in texts:
             means = []
             for at in range(0, len(batch), 512):
-                made = [line_features(t) for t in batch.iloc[at : at + 512]]
-                chances = good_chances([f for f, _ in made], weights)
-                means += [float(np.average(c, weights=n + 1)) for c, (_, n) in zip(chances, made, strict=True)]
+                gained, lengths = [], []
+                for text in batch.iloc[at : at + 512]:
+                    own, sizes = own_features(text)
+                    gained.append(gains(own, weights))
+                    lengths.append(sizes)
+                chances = good_chances(gained, weights[-4:].reshape(2, 2))
+                means += [float(np.average(c, weights=n + 1)) for c, n in zip(chances, lengths, strict=True)]
             yield pd.Series(means, dtype=float)
 
     return docs.select(*kept, mean_chance(F.col("text").cast("string")).alias("score"))
