@@ -11,6 +11,7 @@ only words with a pair that fails are merged.
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Words whose tokens a task remembers.
 MAX_REMEMBERED = 800_000
+# Tokens from which on a word is merged with a heap.
+LONG_WORD = 100
 # Texts encoded together.
 BATCH = 256
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -59,6 +62,8 @@ class WordBpe:
 
     def merge(self, tokens: list[int]) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, until no pair is known."""
+        if len(tokens) >= LONG_WORD:
+            return self._merge_long(tokens)
         tokens, get, none = list(tokens), self.ranks.get, (len(self.ranks), -1)
         found = [get(pair, none) for pair in zip(tokens, tokens[1:], strict=False)]
         while found:
@@ -75,6 +80,32 @@ class WordBpe:
                 found[at] = get((tokens[at], tokens[at + 1]), none)
         return tokens
 
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """The same with a heap of pairs over a linked list, so that the time grows with the length only."""
+        tokens, n = list(tokens), len(tokens)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = []
+
+        def push(i: int, j: int) -> None:
+            if i >= 0 and j < n and (found := self.ranks.get((tokens[i], tokens[j]))):
+                heapq.heappush(heap, (found[0], i, tokens[i], tokens[j], found[1]))
+
+        for i in range(n - 1):
+            push(i, i + 1)
+        while heap:
+            _, i, left, right, merged = heapq.heappop(heap)
+            j = after[i]
+            # A pair is out of date once one of its tokens has been merged.
+            if j >= n or tokens[i] != left or tokens[j] != right:
+                continue
+            tokens[i], tokens[j] = merged, -1
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            push(before[i], i)
+            push(i, after[i])
+        return [t for t in tokens if t >= 0]
+
     def start(self, word: str) -> list[int]:
         """The tokens that merging starts from: one per byte, the last one an end of word."""
         return [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.end]]
@@ -112,10 +143,9 @@ class WordBpe:
         """One boolean for each pair; pairs not seen before are checked once and remembered in order."""
         new = np.setdiff1d(pairs, self.checked)
         if len(new):
-            keys = np.concatenate([self.checked, new])
-            fits = np.concatenate([self.fits, np.fromiter(map(self._pair_fits, new.tolist()), bool, len(new))])
-            order = np.argsort(keys)
-            self.checked, self.fits = keys[order], fits[order]
+            fits = np.fromiter(map(self._pair_fits, new.tolist()), bool, len(new))
+            at = np.searchsorted(self.checked, new)
+            self.checked, self.fits = np.insert(self.checked, at, new), np.insert(self.fits, at, fits)
         return self.fits[np.searchsorted(self.checked, pairs)]
 
     def encode_words(self, words: Iterable[str]) -> list[list[int]]:
