@@ -28,8 +28,8 @@ MAX_TRAINING = 20_000
 # Common words that count as a dictionary; all tasks get them.
 DICTIONARY = 20_000
 THRESHOLD = 0.5
-# Characters of a value after such a word; keeps texts without spaces from being copied for each word.
-MAX_NAMED = 256
+# A longer quote with spaces in it may be a sentence as well as a value.
+SENTENCE = 256
 _LONG = re.compile(r"(?<![\w+/-])(?=[+/_-]*[0-9A-Za-z])[\w+/-]{16,}={0,2}", re.ASCII)
 _NAME = re.compile(
     r"pass(?:w|phrase|code|key|(?![a-z]))|pwd|kennwort|secret|token|key|credential|bearer|auth(?![a-z])|authorization",
@@ -40,9 +40,9 @@ _LEADS = [
     re.compile(r"[\w-]*[\"'`]?[ \t]+(?![:=])"),
     re.compile(r"[^\n:=]{0,40}?(?:[:=]+>?|\bis\b)\s{0,8}", re.IGNORECASE),
 ]
-_QUOTED = re.compile(rf"([\"'`])([^\n]{{1,{MAX_NAMED}}}?)\1")
+_QUOTES = "\"'`"
 _GROUPS = re.compile(r"[A-Za-z]{4}(?: [A-Za-z]{4}){3}(?!\w)")
-_PLAIN = re.compile(rf"[\"'`]?(\S{{1,{MAX_NAMED}}})")
+_RUN_OF_TEXT = re.compile(r"\S+")
 _DELIMITER = re.compile(r"[\"'`,;&<>(){}\[\]]")
 _WORD = re.compile(r"[^\W\d_]+")
 _RUN = re.compile(r"[a-z]+")
@@ -50,27 +50,29 @@ _RUN = re.compile(r"[a-z]+")
 _BUCKETS = 24
 
 
-def common_words(docs: DataFrame, size: int = DICTIONARY) -> dict[str, float]:
-    """The most frequent words of 3 to 12 letters in all texts, with their share of all such words."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n`` of all words of 3 to 12 letters in all texts."""
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,12}"), F.lit(0))).alias("word")
-    counts = stage(docs.select(word).groupBy("word").agg(F.count("*").alias("n")), "secret_words")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    return {r["word"]: r["n"] / total for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()}
+    return stage(docs.select(word).groupBy("word").agg(F.count("*").alias("n")), "secret_words")
 
 
-def transitions(words: dict[str, float]) -> dict[str, float]:
-    """Log chance of each pair of successive characters in ordinary words."""
-    pairs: Counter[str] = Counter()
-    for word, share in words.items():
-        for a, b in zip(word, word[1:], strict=False):
-            pairs[a + b] += share
+def common_words(counts: DataFrame, size: int = DICTIONARY) -> set[str]:
+    """The most frequent of the counted words."""
+    return {r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).select("word").collect()}
+
+
+def transitions(counts: DataFrame) -> dict[str, float]:
+    """Log chance of each pair of successive characters in all counted words; there are only so many pairs."""
+    places = F.sequence(F.lit(1), F.char_length("word") - 1)
+    pair = F.explode(F.transform(places, lambda i: F.substring("word", i, F.lit(2)))).alias("pair")
+    pairs = {r["pair"]: r["n"] for r in counts.select(pair, "n").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     first: Counter[str] = Counter()
-    for pair, n in pairs.items():
-        first[pair[0]] += n
-    return {pair: math.log(n / first[pair[0]]) for pair, n in pairs.items()}
+    for two, n in pairs.items():
+        first[two[0]] += n
+    return {two: math.log(n / first[two[0]]) for two, n in pairs.items()}
 
 
-def covered(value: str, words: dict[str, float]) -> float:
+def covered(value: str, words: set[str]) -> float:
     """Share of the characters of ``value`` that dictionary words of three and more letters cover."""
     total = 0
     for run in _RUN.findall(value.lower()):
@@ -89,35 +91,74 @@ def _hashed(words: list[str]) -> list[float]:
     return out
 
 
+def _quoted(text: str, at: int, unclosed: dict[str, int]) -> tuple[int, int] | None:
+    """What stands in quotes from ``at`` on, within the line; ``unclosed`` remembers where no quote was left."""
+    mark = text[at : at + 1]
+    if not mark or mark not in _QUOTES or unclosed.get(mark, -1) > at:
+        return None
+    line = text.find("\n", at)
+    line = len(text) if line < 0 else line
+    end = text.find(mark, at + 2, line)
+    if end < 0:
+        unclosed[mark] = line
+        return None
+    return at + 1, end
+
+
+def _values(text: str, starts: set[int]) -> set[tuple[int, int]]:
+    """The values without quotes that begin at ``starts``, each to the next white space and to the first delimiter.
+
+    Where several begin in one piece of text and end together, the first and the
+    last of them count, so that all values together are hardly longer than the text.
+    """
+    ends: dict[int, list[int]] = {}
+    run, delimiter = None, None
+    for start in sorted(starts):
+        if run is None or start >= run.end():
+            run = _RUN_OF_TEXT.match(text, start)
+            stripped = run.start() + len(run[0].rstrip(".,;:!?\"'`)]}>"))
+            delimiter = None
+        if delimiter is None or delimiter < start:
+            found = _DELIMITER.search(text, start, run.end())
+            delimiter = found.start() if found else run.end()
+        for end in {run.end(), stripped, delimiter}:
+            if end > start:
+                ends.setdefault(end, []).append(start)
+    return {(start, end) for end, begun in ends.items() for start in (begun[0], begun[-1])}
+
+
 def spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of every candidate in ``text``.
+    """Start and end of every candidate in ``text``, whatever its length.
 
     Where a value without quotes ends is not certain, as punctuation may belong
     to it. It is given up to the next white space, without punctuation at its
     end, and up to the first delimiter.
     """
     found = {m.span() for m in _LONG.finditer(text)}
+    starts: set[int] = set()
+    unclosed: dict[str, int] = {}
+    seen: set[int] = set()
     for name in _NAME.finditer(text):
         for lead in _LEADS:
-            if not (led := lead.match(text, name.end())):
+            if not (led := lead.match(text, name.end())) or led.end() in seen:
                 continue
             at = led.end()
-            if quoted := _QUOTED.match(text, at):
-                found.add(quoted.span(2))
-                continue
+            seen.add(at)
+            if quoted := _quoted(text, at, unclosed):
+                found.add(quoted)
+                if quoted[1] - quoted[0] <= SENTENCE:
+                    continue
             if groups := _GROUPS.match(text, at):
                 found.add(groups.span())
-            if plain := _PLAIN.match(text, at):
-                start, value = plain.start(1), plain[1]
-                cut = _DELIMITER.search(value)
-                sizes = {len(value), len(value.rstrip(".,;:!?\"'`)]}>")), cut.start() if cut else len(value)}
-                found |= {(start, start + n) for n in sizes if n}
-    return sorted(found)
+            at += text[at : at + 1] in tuple(_QUOTES)
+            if not text[at : at + 1].isspace() and at < len(text):
+                starts.add(at)
+    return sorted(found | _values(text, starts))
 
 
-def candidates(docs: DataFrame, words: dict[str, float]) -> DataFrame:
-    """``doc_id, start, value, features`` of every candidate in ``docs(doc_id, path, text)``."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, transitions(words)))
+def candidates(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id, start, value, features`` of every candidate in ``docs(doc_id, path, text)``, given its ``word_counts``."""
+    shared = docs.sparkSession.sparkContext.broadcast((common_words(counts), transitions(counts)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, chance = shared.value
@@ -168,13 +209,12 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = THRESH
 
     Returns ``doc_id, start, length, value_sha256, score, is_secret``; the values
     themselves are not passed on. Candidates are runs of 16 and more ASCII
-    letters, digits and ``+/-_``, and values of up to ``MAX_NAMED`` characters
-    of any kind after a word such as key, token or password; they can overlap.
+    letters, digits and ``+/-_``, and values of any kind and length after a word
+    such as key, token or password; they can overlap.
     With no usable labels every candidate counts as a secret, with a null
     score. Null texts have no candidates.
     """
-    words = common_words(docs)
-    found = stage(candidates(docs, words), "secrets")
+    found = stage(candidates(docs, word_counts(docs)), "secrets")
     model = train(found, findings)
     own = ["doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256")]
     if model is None:
