@@ -207,3 +207,13 @@ def test_line_dedup_of_odd_rows(spark):
     ]
     assert out.where("doc_id = 0").first()["text"] is None
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_with_clashing_names_are_carried_along(spark):
+    names = ["line", "own", "size", "_row", "_own", "place", "_kept", "weight"]
+    docs = made_up(spark, [prose(i, 30) for i in range(6)], ("a", "b")).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for out in (line_dedup.dedup_documents(docs), mixing.mixed_documents(docs), simhash.one_per_group(docs)):
+        assert out.columns == docs.columns
+        assert all(x[n] == f"{n}{x['doc_id']}" for x in out.collect() for n in names)
+    mixed = mixing.mix(docs.select("doc_id", "source", "text", "line", "own"))
+    assert all(x["line"] == f"line{x['doc_id']}" and x["own"] == f"own{x['doc_id']}" for x in mixed.collect())

@@ -178,7 +178,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("place.row").alias("_row"))
         .agg(F.collect_set("place.line_no").alias("_kept"))
     )
-    joined = docs.withColumn("_this", F.xxhash64("doc_id", "text")).join(kept, F.col("_this") == F.col("_row"), "left")
+    columns = [c for c in docs.columns if c != "dropped_lines"]
+    # In a struct, so that no column's name meets one of those below.
+    own = F.struct(*[c for c in columns if c != "text"]).alias("_own")
+    joined = docs.select(own, "text", F.xxhash64("doc_id", "text").alias("_this")).join(kept, F.col("_this") == F.col("_row"), "left")
     kept_lines = F.coalesce("_kept", F.array().cast("array<int>"))
     lines = F.split("text", "\n")
     stays = F.filter(lines, lambda line, i: F.array_contains(kept_lines, i) | ~F.rlike(line, F.lit(r"\S")))
@@ -186,7 +189,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         joined.withColumn("_lines", stays)
         .withColumn("dropped_lines", F.coalesce(F.size(lines) - F.size("_lines"), F.lit(0)))
         .withColumn("text", F.array_join("_lines", "\n"))
-        .select(*[c for c in docs.columns if c != "dropped_lines"], "dropped_lines")
+        .select(*[F.col("text") if c == "text" else F.col("_own")[c].alias(c) for c in columns], "dropped_lines")
     )
 
 

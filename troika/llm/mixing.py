@@ -64,7 +64,9 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     kept = [c for c in docs.columns if c != "text" and c not in added]
     rows = stage(
         docs.select(
-            *kept,
+            # In a struct, so that no column's name meets one of those below.
+            F.struct(*kept).alias("own"),
+            "source",
             F.xxhash64("doc_id", "text").alias("_row"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
@@ -87,14 +89,14 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     mixed = running_total(
         stage(turns, "mix_turns"), [], piece, [F.col(c) for c in ("_finish", "line", "_queued")], F.col("size"), "_mixed"
     )
-    out = [*kept, "size", "source_size", "target"]
+    out = ["own", "size", "source_size", "target"]
     copies = (
         mixed.groupBy(*out, "line", "_queued")
         .agg(F.count_if(F.col("_mixed") <= budget).alias("copies"))
         .select(*out, "copies")
     )
     wordless = sized.where("size = 0").select(*out, F.lit(0).cast("long").alias("copies"))
-    return copies.unionByName(wordless).withColumn("taken", F.col("size") * F.col("copies"))
+    return copies.unionByName(wordless).select("own.*", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -102,7 +104,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Repeated rows with one id and text all get the largest count among them.
     """
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    marked = docs.select(F.struct("*").alias("own"), F.xxhash64("doc_id", "text").alias("_row"))
     copies = (
         mix(docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("_key")), seed)
         .where("copies > 0")
@@ -110,4 +112,4 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         .agg(F.max("copies").cast("int").alias("_copies"))
     )
     joined = marked.join(copies, F.col("_row") == F.col("_key"))
-    return joined.withColumn("_turn", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return joined.select("own", F.explode(F.sequence(F.lit(1), "_copies"))).select("own.*")
