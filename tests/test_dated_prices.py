@@ -1,10 +1,16 @@
-"""Latest prices, their history and index from made-up observations that arrive late, repeated and corrected."""
+"""Latest prices, their history, index, forecast and common moves from made-up observations that arrive late, repeated and corrected."""
 
+import math
 import os
 import random
+import statistics
+from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from troika.plans import price_series
+from troika.sources.tables import load_tables
 from troika.streaming import jobs as streaming
 
 SCHEMA = "obs_id long, city_id int, product_id int, price_day int, price string"
@@ -80,3 +86,91 @@ def test_index_chains_over_months_with_prices(spark):
     assert [(m, n, c and round(c, 9), round(i, 6)) for m, n, c, i in got] == [
         ("2020-01", 0, None, 100.0), ("2020-02", 2, round(2**0.5, 9), round(100 * 2**0.5, 6)), ("2020-04", 1, 0.5, round(50 * 2**0.5, 6)),
     ]
+
+
+def month_of(day):
+    d = date(1970, 1, 1) + timedelta(days=day)
+    return d.year * 12 + d.month - 1
+
+
+def last_monthly(rows):
+    """(city, product): {month: price} of the last price above 0 in each month."""
+    return {
+        key: {month_of(day): float(price) for day, _, price in sorted(seen) if price > 0} for key, seen in usable(rows).items()
+    }
+
+
+def test_forecast_beats_repeating_the_last_price(spark, data_root):
+    t = load_tables(spark, f"{data_root}/sf0.1", ("dated_prices", "watchlist"))
+    months = price_series.monthly_prices(t["dated_prices"], t["watchlist"]).collect()
+    start = 2022 * 12 + 9
+    last, actual = {}, {}
+    for r in sorted(months, key=lambda r: r["month_no"]):
+        if r["month_no"] < start:
+            last[r["city_id"], r["product_id"]] = r["price"]
+        else:
+            actual[r["city_id"], r["product_id"], r["month"]] = r["price"]
+    rows = price_series.price_forecast(t["dated_prices"], t["watchlist"]).collect()
+    found = {(r["city_id"], r["product_id"], r["month"]): r["estimate"] for r in rows}
+    assert len(found) == len(rows)
+    assert found.keys() == {(*pair, month) for pair in last for month in ("2022-10", "2022-11", "2022-12")}
+    assert all(e > 0 for e in found.values())
+    known = found.keys() & actual.keys()
+    error = sum(abs(math.log(found[k] / actual[k])) for k in known)
+    assert len(known) > 1000
+    assert error <= 0.8 * sum(abs(math.log(last[k[:2]] / actual[k])) for k in known)
+
+
+def test_forecast_follows_trend_and_season_and_ignores_later_rows(spark):
+    start = (date(2022, 10, 1) - date(1970, 1, 1)).days
+
+    def price(city, month):
+        return 100 * city * math.exp(0.1 * (month / 12 - 2019) + 0.3 * math.sin(2 * math.pi * month / 12))
+
+    rows = []
+    for year in (2019, 2020, 2021, 2022):
+        for month in range(12):
+            day = (date(year, month + 1, 15) - date(1970, 1, 1)).days
+            if day < start:
+                rows += [(day * 100 + c, c, 7, day, f"{price(c, month_of(day)):.2f}".replace(".", ",")) for c in range(1, 21)]
+    # Product 8 is priced once, product 9 only after the start, and 6 isn't watched.
+    rows += [(1, 1, 8, start - 1, "50"), (2, None, 8, start - 1, "50"), (3, 2, 8, None, "50"), (4, 3, 8, 18000, "0"), (5, 1, 6, 18000, "5")]
+    later = [(6, 1, 7, start, "9999"), (7, 1, 9, start + 40, "3"), (8, 1, 8, start, "1")]
+    watchlist = spark.createDataFrame([(7,), (8,), (8,), (9,)], "product_id int")
+    got = []
+    for given in (rows, rows + later + rows[:50]):
+        found = price_series.price_forecast(spark.createDataFrame(given, SCHEMA), watchlist).collect()
+        got.append({(r["city_id"], r["product_id"], r["month"]): r["estimate"] for r in found})
+    assert got[0] == pytest.approx(got[1])
+    assert got[0].keys() == {(c, p, m) for c, p in [(1, 8), *((c, 7) for c in range(1, 21))] for m in ("2022-10", "2022-11", "2022-12")}
+    for (city, product, month), estimate in got[0].items():
+        want = 50 if product == 8 else price(city, 2022 * 12 + int(month[-2:]) - 1)
+        assert estimate == pytest.approx(want, rel=0.02)
+
+
+def test_common_moves_agree_with_plain_python(spark):
+    r = random.Random(9)
+    rows = []
+    for i in range(2500):
+        product = r.randint(1, 5)
+        # Product 5 never changes its price.
+        text = "12,5" if product == 5 else r.choice((f"{r.randint(1, 400)},{r.randint(10, 99)}", "0", "n/a", None))
+        rows.append((i, r.choice((None, 1, 2, 3, 4)), product, r.choice((None, *range(18262, 18262 + 600))), text))
+    rows += rows[:200]
+    changes = {}
+    for (_, product), prices in last_monthly(rows).items():
+        for month, price in prices.items():
+            if month - 1 in prices:
+                changes.setdefault(product, {}).setdefault(month, []).append(math.log(price / prices[month - 1]))
+    means = {p: {m: statistics.fmean(x) for m, x in by_month.items()} for p, by_month in changes.items()}
+    want = {}
+    for a in (1, 2, 3, 4):
+        for b in range(a + 1, 6):
+            common = sorted(means[a].keys() & means.get(b, {}).keys())
+            if len(common) >= 12:
+                x, y = [means[a][m] for m in common], [means[b][m] for m in common]
+                want[a, b] = (len(common), None if b == 5 else pytest.approx(statistics.correlation(x, y)))
+    watchlist = spark.createDataFrame([(p,) for p in (1, 2, 3, 4, 5, 5)], "product_id int")
+    got = price_series.product_comovement(spark.createDataFrame(rows, SCHEMA), watchlist).collect()
+    assert {(r["product_a"], r["product_b"]): (r["months"], r["correlation"]) for r in got} == want
+    assert len(got) == len(want) > 5

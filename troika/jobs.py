@@ -584,6 +584,18 @@ def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_series.monthly_price_index(d, w)
 
 
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected monthly prices of the watchlisted products in each city for the next three months."""
+    d, w = _t(spark, tables_dir, "dated_prices", "watchlist")
+    return price_series.price_forecast(d, w)
+
+
+def product_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the monthly price changes of every two watchlisted products go together."""
+    d, w = _t(spark, tables_dir, "dated_prices", "watchlist")
+    return price_series.product_comovement(d, w)
+
+
 def price_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every price with its period of validity, written as a table; returns its rows."""
     (d,) = _t(spark, tables_dir, "dated_prices")
