@@ -209,6 +209,22 @@ def test_line_dedup_of_odd_rows(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_of_one_long_list(spark):
+    # Every line is one character from others, and the second text repeats half of the first.
+    n = 20_000
+    entries = [f"entry {i:06d} of one long list" if i % 2 else f"{i * 7919 % 1000003:07d} stands alone {i:x}{i * i:x}" for i in range(n)]
+    got = {x["doc_id"]: x for x in line_dedup.dedup_lines(made_up(spark, ["\n".join(entries), "\n".join(entries[: n // 2])])).collect()}
+    assert (got[1]["text"], got[1]["dropped_lines"]) == ("", n // 2)
+    kept, seen = [], set()
+    for line in entries:
+        masked = {(i, line[:i] + line[i + 1 :]) for i in range(len(line))}
+        shorter = {line[:i] + line[i + 1 :] for i in range(len(line))}
+        if not (masked & seen or line in seen or any(("whole", text) in seen for text in shorter)):
+            kept.append(line)
+        seen |= masked | shorter | {("whole", line)}
+    assert got[0]["text"] == "\n".join(kept)
+
+
 def test_columns_with_clashing_names_are_carried_along(spark):
     names = ["line", "own", "size", "_row", "_own", "place", "_kept", "weight"]
     docs = made_up(spark, [prose(i, 30) for i in range(6)], ("a", "b")).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})

@@ -10,6 +10,8 @@ nowhere else has none. Exact repeats are grouped by hash, whatever their length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
 
 
+def _split_once(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the lines of ``text``, which is split once, however often the functions in ``use`` look up a line."""
+    return F.get(F.transform(F.array(F.split(text, "\n")), use), F.lit(0))
+
+
 def _half_hashes(length: Column) -> list[Column]:
     first = F.floor(length / 2).cast("int")
     return [
@@ -44,14 +51,11 @@ def _first_lines(docs: DataFrame) -> DataFrame:
     halved as a line of n and of n - 1: whatever the edit, one half agrees. Lines
     under ``MIN_CHARS`` characters have no halves, as they only meet their equals.
     """
-    lines = (
-        docs.select(
-            F.col("doc_id"),
-            F.xxhash64("doc_id", "text").alias("row"),
-            F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("line_no", "line"),
-        )
-        .where("line != ''")
-    )
+    # The hash is selected first: beside the lines it would be taken of the whole text for each of them.
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    lines = hashed.select(
+        "doc_id", "row", F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("line_no", "line")
+    ).where("line != ''")
     n = F.char_length("line")
     return lines.groupBy(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2")).agg(
         F.min(F.struct("doc_id", "line_no", "row")).alias("place"),
@@ -97,8 +101,10 @@ def _texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates with their normalised line, read again from the row where each first stands."""
     wanted = candidates.groupBy(F.col("place.row").alias("_row")).agg(F.collect_list(F.struct("*")).alias("found"))
     rows = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text").join(_small(stage(wanted, "line_rows")), "_row")
-    line = normalised(F.get(F.split("text", "\n"), F.col("place.line_no")))
-    return rows.select("text", F.inline("found")).withColumn("line", line).drop("text").dropDuplicates(["place"])
+    lines = _split_once(
+        F.col("text"), lambda lines: F.transform("found", lambda f: f.withField("line", normalised(F.get(lines, f["place"]["line_no"]))))
+    )
+    return rows.select(F.inline(lines)).dropDuplicates(["place"])
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -183,11 +189,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     own = F.struct(*[c for c in columns if c != "text"]).alias("_own")
     joined = docs.select(own, "text", F.xxhash64("doc_id", "text").alias("_this")).join(kept, F.col("_this") == F.col("_row"), "left")
     kept_lines = F.coalesce("_kept", F.array().cast("array<int>"))
-    lines = F.split("text", "\n")
-    stays = F.filter(lines, lambda line, i: F.array_contains(kept_lines, i) | ~F.rlike(line, F.lit(r"\S")))
+
+    def staying(lines: Column) -> Column:
+        blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~F.rlike(line, F.lit(r"\S")), i)))
+        return F.transform(F.array_sort(F.concat(kept_lines, blank)), lambda i: F.get(lines, i))
+
     return (
-        joined.withColumn("_lines", stays)
-        .withColumn("dropped_lines", F.coalesce(F.size(lines) - F.size("_lines"), F.lit(0)))
+        joined.withColumn("_lines", _split_once(F.col("text"), staying))
+        .withColumn("dropped_lines", F.coalesce(F.size(F.split("text", "\n")) - F.size("_lines"), F.lit(0)))
         .withColumn("text", F.array_join("_lines", "\n"))
         .select(*[F.col("text") if c == "text" else F.col("_own")[c].alias(c) for c in columns], "dropped_lines")
     )
