@@ -57,11 +57,13 @@ def _first_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "row", F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("line_no", "line")
     ).where("line != ''")
     n = F.char_length("line")
-    return lines.groupBy(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2")).agg(
-        F.min(F.struct("doc_id", "line_no", "row")).alias("place"),
-        F.first(F.when(n >= MIN_CHARS, F.array(*_half_hashes(n)))).alias("halves"),
-        F.first(F.when(n >= MIN_CHARS, F.array(*_half_hashes(n - 1)))).alias("halves_as_longer"),
-    )
+    # Equal lines have equal halves. As keys they are taken before the rows are sorted, so the sort holds no text.
+    return lines.groupBy(
+        F.xxhash64("line").alias("h1"),
+        F.xxhash64(F.lit("line"), "line").alias("h2"),
+        F.when(n >= MIN_CHARS, F.array(*_half_hashes(n))).alias("halves"),
+        F.when(n >= MIN_CHARS, F.array(*_half_hashes(n - 1))).alias("halves_as_longer"),
+    ).agg(F.min(F.struct("doc_id", "line_no", "row")).alias("place"))
 
 
 def _small(df: DataFrame) -> DataFrame:
