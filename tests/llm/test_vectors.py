@@ -72,6 +72,18 @@ def test_few_vectors_are_all_returned(spark):
     assert vector_join.near_duplicate_vectors(few.limit(0)).count() == 0
 
 
+def test_copies_tie_by_id_and_repeated_or_missing_ids_add_nothing(spark):
+    one = [3.0, 4.0, 0.0]
+    odd = [(5, one, 0), (5, one, 1), (None, one, 0), (400, None, 0), (401, [0.0, 0.0, 5.0], 0)]
+    copies = spark.createDataFrame([(i, one, 0) for i in range(300)] + odd, SCHEMA)
+    found = {}
+    for r in sorted(nearest.nearest(copies, "vec_id < 300").collect(), key=lambda r: r["rank"]):
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert len(found) == 300
+    for query, best in found.items():
+        assert best == [(n, i, 25.0) for n, i in enumerate([i for i in range(21) if i != query][:20], 1)]
+
+
 def test_rescaled_copies_link_across_many_pivots(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "PER_PIVOT", 10)
     r = np.random.default_rng(6)

Nearest neighbours: rank a tile's queries in blocks

Symptom: nearest_embeddings took 3021 task seconds per GB over 51,282 vectors, 2374 of them Python CPU.
Evidence: a profile of the ranking step showed most time going into building one small pandas frame per query and bucket, about 200,000 of them; the products themselves took about a second.
Fix: the candidates of up to 128 queries are compared, scored and cut to the best k together in numpy; scores are summed as before and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 261 -> 207 s, shuffle 0.40 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 105 MB; at 6 GB of input CPU 6948 -> 1740 s, shuffle 21.98 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 445 -> 370 MB; with hot keys, at 0.6 GB of input CPU 318 -> 184 s, shuffle 0.30 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 85 -> 105 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troika.llm.staging import stage
-from troika.llm.tiles import tiled
+from troika.llm.tiles import TILE, tiled
 from troika.llm.vectors import matrix, packed
 
 # Tables, lines per table, width of a slot in standard deviations, buckets visited per table.
@@ -25,6 +25,8 @@ TABLES = 2
 LINES = 4
 WIDTH = 2.0
 PROBES = 36
+# Queries of a tile that are ranked together.
+BLOCK = 128
 
 _KEYS = ["width", "table", "bucket"]
 
@@ -85,21 +87,34 @@ def _probed(queries: DataFrame, probes: int, seed: int) -> DataFrame:
 def _best(tile: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of a tile for each of its queries."""
     queries, found = tile[tile["is_left"]], tile[~tile["is_left"]]
-    ids, q, x = found["vec_id"].to_numpy(), matrix(queries["vector"]), matrix(found["vector"])
     out = []
     if len(queries) and len(found):
-        products = q @ x.T
-        for i, query in enumerate(queries["vec_id"]):
-            row = np.where(ids == query, -np.inf, products[i])
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) if np.isfinite(least) else np.isfinite(row))
-            # Summed the same way for every pair, so that copies tie and tables agree.
-            score = (x[near] * q[i]).sum(axis=1)
-            order = np.lexsort((ids[near], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][order], "score": score[order]}))
+        query_ids, q = queries["vec_id"].to_numpy(), matrix(queries["vector"])
+        ids, x = found["vec_id"].to_numpy(), matrix(found["vector"])
+        for start in range(0, len(q), BLOCK):
+            block = slice(start, start + BLOCK)
+            out.append(_best_of_block(query_ids[block], q[block], ids, x, k))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _best_of_block(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> pd.DataFrame:
+    products = np.where(query_ids[:, None] == ids, -np.inf, q @ x.T)
+    least = np.partition(products, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
+    near = products >= (least - 1e-9 * (1 + abs(least)))[:, None]
+    all_near = ~np.isfinite(least)
+    near[all_near] = np.isfinite(products[all_near])
+    row, col = np.nonzero(near)
+    # Summed the same way for every pair, so that copies tie and tables agree.
+    score = np.zeros(len(row))
+    for start in range(0, len(row), TILE):
+        some = slice(start, start + TILE)
+        score[some] = (x[col[some]] * q[row[some]]).sum(axis=1)
+    order = np.lexsort((ids[col], -score, row))
+    row, col, score = row[order], col[order], score[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return pd.DataFrame({"query_id": query_ids[row[best]], "vec_id": ids[col[best]], "score": score[best]})
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 20, probes: int = PROBES, seed: int = 0) -> DataFrame:
     """For each vector that meets the condition ``is_query`` its ``k`` nearest others found.
 
