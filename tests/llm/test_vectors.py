@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from troika.llm import nearest, vector_join
+from troika.llm.staging import stage
 from troika.llm.tiles import tiled
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -84,6 +85,18 @@ def test_copies_tie_by_id_and_repeated_or_missing_ids_add_nothing(spark):
         assert best == [(n, i, 25.0) for n, i in enumerate([i for i in range(21) if i != query][:20], 1)]
 
 
+def test_candidates_are_shuffled_once_to_be_ranked(spark, rows, monkeypatch):
+    plans = {}
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, name)
+
+    monkeypatch.setattr(nearest, "stage", planned)
+    nearest.nearest(spark.createDataFrame(rows, SCHEMA), "vec_id % 20 = 0")
+    assert plans["nearest_found"].count("Exchange hashpartitioning(query_id") == 1
+
+
 def test_rescaled_copies_link_across_many_pivots(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "PER_PIVOT", 10)
     r = np.random.default_rng(6)

Nearest neighbours: shuffle the candidates once to rank them

Symptom: nearest_embeddings wrote 174 MB of shuffle over 20 MB of vectors, 65 MB of it candidates that ranking then discards.
Evidence: the plan moved all 4 million candidates by query, vector and score to drop pairs found in two tables, then moved the rest again by query to rank them.
Fix: a dense rank gives repeats of a pair one place, so each task first keeps its best k per query; only these are shuffled, once, and repeats are dropped after it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 261 -> 207 s, shuffle 0.40 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 105 MB; at 6 GB of input CPU 6948 -> 1740 s, shuffle 21.98 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 445 -> 370 MB; with hot keys, at 0.6 GB of input CPU 318 -> 184 s, shuffle 0.30 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 85 -> 105 MB.

@@ -151,7 +151,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, probes: int = PROBES
             lambda tile: _best(tile, k), "query_id long, vec_id long, score double"
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return best.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        # A pair that several tables found has one rank, so repeats can go after all but the best have gone.
+        return best.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
 
     found = stage(ranked(_probed(queries, probes, seed), _indexed(points, longest, seed)), "nearest_found")
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
